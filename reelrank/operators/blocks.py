@@ -63,7 +63,7 @@ def _top_mask(values: np.ndarray, k: np.ndarray) -> np.ndarray:
 
 
 def _neighbour_kernel(k: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         p, q = int(key[0]), int(key[1])
         left = pdf[pdf["_blk"] == p]
         right = left if p == q else pdf[pdf["_blk"] == q]
@@ -134,7 +134,7 @@ def cosine_top_k(cells: DataFrame, k: int = 19, block: int = USER_BLOCK) -> Data
 
 
 def _unseen_kernel(with_scores: bool):
-    def run(key, factors: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
+    def run(key, factors, seen):
         users = factors[factors["_kind"] == "u"]
         items = factors[factors["_kind"] == "i"]
         if users.empty or items.empty:

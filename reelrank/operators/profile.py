@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import bounded_broadcast
-from reelrank.operators.split import TEST, TRAIN, test_rows, train_rows
+from reelrank.operators.split import TEST, TRAIN, held_out_rows, training_rows
 from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
 
 
@@ -141,7 +141,7 @@ def describe_ratings(train: DataFrame, approximate: bool = False, accuracy: int
 
 def train_keys(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct users and distinct films that have train rows."""
-    train = train_rows(split)
+    train = training_rows(split)
     return train.select(USER).distinct(), train.select(ITEM).distinct()
 
 
@@ -149,7 +149,7 @@ def scorable_test_rows(split: DataFrame) -> DataFrame:
     """Test rows whose user and film both have train rows: the rows a trained model can score."""
     users, items = train_keys(split)
     return (
-        test_rows(split)
+        held_out_rows(split)
         .join(users, USER, "left_semi")
         .join(bounded_broadcast(items), ITEM, "left_semi")
     )
@@ -159,7 +159,7 @@ def cold_start_report(split: DataFrame) -> DataFrame:
     """How many test rows a model trained on train cannot score, and why."""
     users, items = train_keys(split)
     flagged = (
-        test_rows(split)
+        held_out_rows(split)
         .select(USER, ITEM)
         .join(users.withColumn("_uk", F.lit(True)), USER, "left")
         .join(bounded_broadcast(items.withColumn("_ik", F.lit(True))), ITEM, "left")
@@ -180,7 +180,7 @@ def mean_baseline_rmse(split: DataFrame) -> DataFrame:
     The train mean is a single scalar, computed by one aggregate job and
     applied as a literal.
     """
-    train_mean = train_rows(split).agg(F.avg(RATING)).first()[0]
+    train_mean = training_rows(split).agg(F.avg(RATING)).first()[0]
     m = F.lit(train_mean).cast("double")
     return scorable_test_rows(split).agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -40,11 +40,11 @@ def balanced_split(enriched: DataFrame, seed: int = 42, **kwargs) -> DataFrame:
     return ranked.withColumn(SPLIT, split).drop("_h", "_r", "_n")
 
 
-def train_rows(split: DataFrame) -> DataFrame:
+def training_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col(SPLIT) == TRAIN)
 
 
-def test_rows(split: DataFrame) -> DataFrame:
+def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col(SPLIT) == TEST)
 
 

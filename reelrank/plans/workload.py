@@ -12,7 +12,7 @@ from reelrank.operators import knn
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.joins import enrich_ratings
 from reelrank.operators.matrix import user_item_matrix
-from reelrank.operators.split import balanced_split, test_rows, train_rows
+from reelrank.operators.split import balanced_split, held_out_rows, training_rows
 from reelrank.schema import ITEM, RATING, SPLIT, TITLE, USER
 from reelrank.session import shared_folder
 from reelrank.sources.tables import Tables
@@ -45,11 +45,11 @@ class Workload:
 
     @property
     def train(self) -> DataFrame:
-        return train_rows(self.split)
+        return training_rows(self.split)
 
     @property
     def test(self) -> DataFrame:
-        return test_rows(self.split)
+        return held_out_rows(self.split)
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: CSV options used for reading and writing: a doubled quote inside a quoted
-#: field is an escaped quote, so titles such as ``Say "Hi", Sam`` survive.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "false"}
+#: field is an escaped quote, so titles such as ``Say "Hi", Sam`` survive, and
+#: leading or trailing blanks are kept rather than trimmed.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "multiLine": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

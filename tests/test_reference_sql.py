@@ -1,0 +1,31 @@
+"""Every exactly-defined job equals its reference SQL, on the smallest data set and on dirty data."""
+
+import pytest
+
+from compare import duck, mismatch
+from reelrank.plans import queries
+from reelrank.plans.reference_sql import BY_QUERY
+
+NAMES = sorted(BY_QUERY)
+
+# Jobs whose inputs are where the dirty data set differs most: nulls, repeats, bad values.
+DIRTY = [
+    "ratings_ingest", "invalid_ratings", "enrich_ratings", "orphan_ratings", "repeated_pairs",
+    "balanced_split", "split_union_check", "sparsity", "describe_ratings", "user_report_page",
+    "predictions_by_error", "user_neighbors", "predict_knn_shifted", "recommend_saved_model",
+    "request_serving_job",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_smallest(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    df = getattr(queries, name)(spark, folder)
+    assert mismatch(df, duck(folder), BY_QUERY[name]) is None
+
+
+@pytest.mark.parametrize("name", DIRTY)
+def test_matches_sql_dirty(spark, data_dir, name):
+    folder = f"{data_dir.rstrip('/')}/odd"
+    df = getattr(queries, name)(spark, folder)
+    assert mismatch(df, duck(folder), BY_QUERY[name]) is None
