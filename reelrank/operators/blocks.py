@@ -133,7 +133,26 @@ def cosine_top_k(cells: DataFrame, k: int = 19, block: int = USER_BLOCK) -> Data
 # ------------------------------------------------------- unseen films by score
 
 
-def _unseen_kernel(with_scores: bool):
+def _screened_scores(um: np.ndarray, im: np.ndarray, seen_rows, seen_cols, dims: int, keep: int) -> np.ndarray:
+    """Exact scores for each user's ``keep`` best unseen films by a partial dot over ``dims`` coordinates.
+
+    The coordinates are the ones with the largest mean product in this
+    block; every other film scores -inf.
+    """
+    weight = um.mean(axis=0) * im.mean(axis=0)
+    coords = np.argsort(-weight)[: min(dims, um.shape[1])]
+    rough = um[:, coords] @ im[:, coords].T
+    rough[seen_rows, seen_cols] = -np.inf
+    keep = min(keep, im.shape[0])
+    cand = np.argpartition(-rough, keep - 1, axis=1)[:, :keep]
+    scores = np.full(rough.shape, -np.inf)
+    exact = np.einsum("ur,ukr->uk", um, im[cand])
+    np.put_along_axis(scores, cand, exact, axis=1)
+    scores[seen_rows, seen_cols] = -np.inf
+    return scores
+
+
+def _unseen_kernel(with_scores: bool, screen: tuple[int, int] | None = None):
     def run(key, factors, seen):
         users = factors[factors["_kind"] == "u"]
         items = factors[factors["_kind"] == "i"]
@@ -141,23 +160,26 @@ def _unseen_kernel(with_scores: bool):
             return pd.DataFrame({USER: [], ITEM: [], "score": []})
         uid = users["_id"].to_numpy()
         iid = items["_id"].to_numpy()
-        if with_scores:
-            um = np.stack(users["_features"].to_numpy()).astype(np.float64)
-            im = np.stack(items["_features"].to_numpy()).astype(np.float64)
-            scores = um @ im.T
-        else:
-            scores = np.zeros((uid.size, iid.size))
+        seen_rows = seen_cols = np.array([], dtype=np.int64)
         if len(seen):
             u_pos = pd.Index(uid).get_indexer(seen[USER].to_numpy())
             i_pos = pd.Index(iid).get_indexer(seen[ITEM].to_numpy())
             ok = (u_pos >= 0) & (i_pos >= 0)
-            scores[u_pos[ok], i_pos[ok]] = -np.inf
-        if with_scores:
-            k = users["_k"].to_numpy().astype(np.int64)
-            mask = _top_mask(np.round(scores, 9), k)
+            seen_rows, seen_cols = u_pos[ok], i_pos[ok]
+        if not with_scores:
+            scores = np.zeros((uid.size, iid.size))
+            scores[seen_rows, seen_cols] = -np.inf
+            rows, cols = np.nonzero(np.isfinite(scores))
+            return pd.DataFrame({USER: uid[rows], ITEM: iid[cols], "score": scores[rows, cols]})
+        um = np.stack(users["_features"].to_numpy()).astype(np.float64)
+        im = np.stack(items["_features"].to_numpy()).astype(np.float64)
+        if screen is None:
+            scores = um @ im.T
+            scores[seen_rows, seen_cols] = -np.inf
         else:
-            mask = np.isfinite(scores)
-        rows, cols = np.nonzero(mask)
+            scores = _screened_scores(um, im, seen_rows, seen_cols, *screen)
+        k = users["_k"].to_numpy().astype(np.int64)
+        rows, cols = np.nonzero(_top_mask(np.round(scores, 9), k))
         return pd.DataFrame({USER: uid[rows], ITEM: iid[cols], "score": scores[rows, cols]})
 
     return run
@@ -170,6 +192,7 @@ def _blocked_unseen(
     with_scores: bool,
     user_block: int,
     item_block: int,
+    screen: tuple[int, int] | None = None,
 ) -> DataFrame:
     ship_package(users.sparkSession)
     u_blocks = n_blocks(users, USER, user_block)
@@ -199,7 +222,7 @@ def _blocked_unseen(
     return (
         factors.groupBy("_ub", "_ib")
         .cogroup(seen_b.groupBy("_ub", "_ib"))
-        .applyInPandas(_unseen_kernel(with_scores), schema=f"{USER} long, {ITEM} long, score double")
+        .applyInPandas(_unseen_kernel(with_scores, screen), schema=f"{USER} long, {ITEM} long, score double")
     )
 
 
@@ -210,17 +233,20 @@ def top_unseen_by_score(
     k: int | str = 5,
     user_block: int = USER_BLOCK,
     item_block: int = ITEM_BLOCK,
+    screen: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every user, the k best films by factor dot product that the user has not seen.
 
     ``user_factors``: (user_id, features); ``item_factors``: (movie_id,
     features); ``seen``: (user_id, movie_id) pairs to exclude.  ``k`` is a
     number or the name of a per-user column of ``user_factors``.  Ranks
-    follow the score rounded to 9 decimals, then film id; exact.
+    follow the score rounded to 9 decimals, then film id; exact unless
+    ``screen=(dims, keep)`` asks each block to score exactly only the
+    ``keep`` films per user that lead on its ``dims`` strongest coordinates.
     """
     k_col = F.col(k) if isinstance(k, str) else F.lit(k)
     users = user_factors.select(USER, "features", k_col.alias("_k"))
-    candidates = _blocked_unseen(users, item_factors, seen, True, user_block, item_block)
+    candidates = _blocked_unseen(users, item_factors, seen, True, user_block, item_block, screen)
     order = [round9("score").desc(), F.col(ITEM).asc()]
     if isinstance(k, str):
         from pyspark.sql import Window

@@ -50,7 +50,7 @@ class FactorModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to (user, film) rows the model knows; others are dropped."""
-        return score_pairs(pairs, self.user_factors, self.item_factors)
+        return score_pairs(pairs, self.user_factors, self.item_factors, self.rank)
 
     def check_rank(self) -> None:
         """Raise if a factor array does not have ``rank`` elements."""
