@@ -46,18 +46,13 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def dot(left: Column | str, right: Column | str, size: int | None = None) -> Column:
+def dot(left: Column | str, right: Column | str) -> Column:
     """Dot product of two float arrays, each product and the running sum in double.
 
-    With a known ``size`` the sum is unrolled into plain arithmetic, which
-    whole-stage codegen compiles; the additions run left to right either way.
+    Higher-order functions run interpreted, but measured faster here than a
+    sum unrolled over the 30 positions, whose expression repeats wherever a
+    filter on the score is pushed down.
     """
-    if size:
-        a, b = _col(left), _col(right)
-        total = F.lit(0.0).cast("double")
-        for j in range(size):
-            total = total + a[j].cast("double") * b[j].cast("double")
-        return total
     products = F.zip_with(
         _col(left), _col(right), lambda x, y: x.cast("double") * y.cast("double")
     )
