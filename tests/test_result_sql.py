@@ -1,10 +1,10 @@
-"""Every exactly-defined job equals its reference SQL, on the smallest data set and on dirty data."""
+"""Every exactly-defined job equals the SQL stating its result, on the smallest data set and on dirty data."""
 
 import pytest
 
 from compare import duck, mismatch
 from reelrank.plans import queries
-from reelrank.plans.reference_sql import BY_QUERY
+from reelrank.plans.result_sql import BY_QUERY
 
 NAMES = sorted(BY_QUERY)
 
