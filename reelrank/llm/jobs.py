@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.llm.near_duplicates import near_duplicate_groups
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.token_counts import count_tokens
 
@@ -20,3 +21,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(read(spark, folder, "documents"))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_groups(read(spark, folder, "documents")).select("doc_id", "class_id")
