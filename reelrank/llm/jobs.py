@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.llm.decontamination import benchmark_overlaps
 from reelrank.llm.near_duplicates import near_duplicate_groups
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.token_counts import count_tokens
@@ -26,3 +27,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_groups(read(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain passages of the benchmark."""
+    return benchmark_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
