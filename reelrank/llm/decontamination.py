@@ -143,5 +143,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark; all columns stay."""
     found = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    same = F.col("docs.doc_id") == F.col("found.doc_id")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
     return docs.alias("docs").join(found.alias("found"), same, "left_anti")
