@@ -63,34 +63,45 @@ def _similar(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFr
     )
 
 
-def _members(buckets: DataFrame) -> DataFrame:
-    """The members of buckets that hold several texts, each beside the bucket's first text."""
-    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
-    return buckets.join(firsts.drop("n"), "bucket").where("node != other")
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several texts."""
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return buckets.join(several, "bucket")
+
+
+def _beside_leaders(members: DataFrame) -> DataFrame:
+    """Each member of a bucket beside the bucket's most central text."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node")).alias("first"))
+    return members.join(leaders.select("bucket", F.col("first.node").alias("other")), "bucket").where("node != other")
 
 
 def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links between similar texts, enough of them to connect every group.
 
-    In each bucket all texts are compared with the first one only.  Those that
-    differ from it are dealt anew by two bands, then by three, and so on until no
-    bucket holds two of them.  Similar texts share many bands and meet again;
-    texts that merely share a passage part soon.
+    In each bucket all texts are compared with one leader, the text that shares
+    most bands with others: of an original and its edited copies, that is the
+    original.  Texts that differ from the leader are dealt anew by one more band,
+    so that texts which merely share a passage part, and are compared with the
+    next leader, until no bucket holds two of them.
     """
-    bands = texts.select("node", F.posexplode("bands").alias("last", "band"))
-    members = saved(_members(bands.withColumnRenamed("band", "bucket")), "buckets")
-    compared = members.select("node").union(members.select("other")).distinct().join(texts.select("node", "doc_id"), "node")
+    buckets = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = saved(_shared(buckets), "buckets")
+    central = shared.groupBy("node").agg(F.sum("size").alias("central"))
+    members = saved(_beside_leaders(shared.drop("size").join(central, "node")), "members")
+
+    compared = central.select("node").join(texts.select("node", "doc_id"), "node")
     found = docs.join(compared, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("node", "text")
     elements = saved(found.mapInPandas(_elements, "node binary, elements array<int>"), "shingles")
-    links = None
-    while not members.isEmpty():
-        similar = saved(_similar(members.select("node", "other").distinct(), elements, similarity), "links")
-        links = similar if links is None else links.union(similar)
-        rest = members.join(similar, ["node", "other"], "left_anti")
-        several = rest.groupBy("bucket").count().where("count > 1").select("bucket")
-        longer = rest.join(several, "bucket").join(bands.withColumnRenamed("last", "next"), "node").where("next > last")
-        members = saved(_members(longer.select("node", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))), "buckets")
-    return members.select("node", "other") if links is None else links
+    links = saved(_similar(members.select("node", "other").distinct(), elements, similarity), "links")
+    for more in range(1, BANDS):
+        rest = members.join(links, ["node", "other"], "left_anti").join(texts.select("node", "bands"), "node")
+        next_band = F.col("bands")[(F.col("band") + more) % BANDS]
+        rest = rest.select("node", "band", "central", F.xxhash64("bucket", next_band).alias("bucket"))
+        members = saved(_beside_leaders(_shared(rest).drop("size")), "members")
+        if members.isEmpty():
+            break
+        links = links.union(saved(_similar(members.select("node", "other").distinct(), elements, similarity), "links"))
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -119,8 +130,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with one left of each group, the one with the smallest doc_id; all columns stay."""
     groups = near_duplicate_groups(docs, similarity)
-    kept = groups.groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
-    own = [F.col(f"docs.`{c}`") for c in docs.columns]
-    same = (F.col("docs.doc_id") == F.col("kept.doc_id")) & (text_key("docs.text") == F.col("kept.text_key"))
-    once = docs.alias("docs").join(kept.alias("kept"), same, "left_semi").select(own)
-    return once.dropDuplicates(["doc_id", "text"])
+    kept = groups.groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select(_name("kept.doc_id"), "kept.text_key")
+    rows = docs.select(_name("doc_id"), text_key().alias("text_key"), F.struct("*").alias("row"))
+    return rows.join(kept, ["name", "text_key"], "left_semi").dropDuplicates(["name", "text_key"]).select("row.*")
+
+
+def _name(column: str) -> Column:
+    """The id as text, so that null ids can be joined."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("name")
