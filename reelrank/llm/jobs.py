@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.decontamination import benchmark_overlaps
 from reelrank.llm.language_id import identify_languages, language_profiles
+from reelrank.llm.main_text import extract_main_text
+from reelrank.llm.masked_lm import score_documents
 from reelrank.llm.near_duplicates import near_duplicate_groups
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.phrase_fingerprints import fingerprint_documents
@@ -69,3 +71,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), fold(5) == 0
     model = train_classifier(docs, read(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learnt from all of them."""
+    return score_documents(read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read(spark, folder, "pages"))
