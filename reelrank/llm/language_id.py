@@ -37,7 +37,7 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letters = (array.classes == LETTER) | (array.classes == MARK)
     kept = np.flatnonzero(letters | np.append(True, letters[:-1]))
     points = np.where(letters[kept], array.points[kept], BLANK).astype(np.int64)
-    owners = np.searchsorted(array.boundaries, kept, "right") - 1
+    owners = np.searchsorted(array.boundaries, kept) - 1  # a boundary belongs to the text before it
     words, pairs = points != BLANK, (points[:-1] != BLANK) | (points[1:] != BLANK)
     triples = words[1:-1]
     grams = [points[words], (points[:-1] << 21 | points[1:])[pairs], (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[triples]]

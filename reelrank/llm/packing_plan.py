@@ -29,20 +29,20 @@ class Configuration(NamedTuple):
 
 
 def price(values: np.ndarray) -> tuple[np.ndarray, float]:
-    """The most valuable multiset of classes whose sizes add up to at most CLASSES.
+    """The most valuable multiset of classes whose sizes add up to at most the largest class.
 
     `values[k]` is the worth of one item of class k (size k), 0 for absent classes.
     """
-    best, choice = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1, np.int64)
-    for room in range(1, CLASSES + 1):
+    best, choice = np.zeros(len(values)), np.zeros(len(values), np.int64)
+    for room in range(1, len(values)):
         worth = values[1 : room + 1] + best[room - 1 :: -1][:room]
         k = int(worth.argmax())
         best[room], choice[room] = worth[k], k + 1
-    counts, room = np.zeros(CLASSES + 1, np.int64), CLASSES
+    counts, room = np.zeros(len(values), np.int64), len(values) - 1
     while room:
         counts[choice[room]] += values[choice[room]] > 0
         room -= choice[room]
-    return counts, best[CLASSES]
+    return counts, best[-1]
 
 
 def configurations(demand: np.ndarray) -> list[tuple[float, np.ndarray]]:
@@ -50,7 +50,7 @@ def configurations(demand: np.ndarray) -> list[tuple[float, np.ndarray]]:
     present = demand > 0
     if not present.any():
         return []
-    covered, used = np.zeros(CLASSES + 1), Counter()
+    covered, used = np.zeros(len(demand)), Counter()
     safe = np.maximum(demand, 1)
     for _ in range(ROUNDS):
         values = np.where(present, np.exp(-(covered - covered[present].min())) / safe, 0)
@@ -58,7 +58,7 @@ def configurations(demand: np.ndarray) -> list[tuple[float, np.ndarray]]:
         step = RATE * (safe[counts > 0] / counts[counts > 0]).min()
         covered += counts * step / safe
         used[counts.tobytes()] += step
-    sizes = np.arange(CLASSES + 1) * demand
+    sizes = np.arange(len(demand)) * demand
     scale = (covered * sizes).sum() / sizes.sum()
     return [(n / scale, np.frombuffer(key, np.int64)) for key, n in used.most_common()]
 
@@ -79,8 +79,8 @@ class _Rest:
 
     def fill(self, classes: np.ndarray | None, capacity: int, most: int) -> Configuration | None:
         """One configuration with a document of each class asked for, topped up by best fit."""
-        taken, room, width = Counter(), capacity, capacity / CLASSES
-        for k in [] if classes is None else np.repeat(np.arange(CLASSES + 1), classes)[::-1]:
+        taken, room, width = Counter(), capacity, capacity / min(CLASSES, capacity)
+        for k in [] if classes is None else np.repeat(np.arange(len(classes)), classes)[::-1]:
             length = self.largest(min(int(k * width), room), taken)
             if length <= (k - 1) * width:
                 return None
@@ -118,8 +118,9 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Configurati
     fewer sequences is returned; on ties the former.
     """
     histogram = {length: n for length, n in histogram.items() if n}
-    demand = np.zeros(CLASSES + 1)
+    classes = min(CLASSES, capacity)
+    demand = np.zeros(classes + 1)
     for length, n in histogram.items():
-        demand[-(-length * CLASSES // capacity)] += n
+        demand[-(-length * classes // capacity)] += n
     plans = [_pack(histogram, capacity, wanted) for wanted in (configurations(demand), [])]
     return min(plans, key=lambda plan: sum(c.sequences for c in plan))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.tables import whole_text
+from reelrank.llm.tables import sample, whole_text
 from reelrank.session import ship_package
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -109,13 +109,13 @@ class SecretScanner:
 def train_scanner(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> SecretScanner:
     """Learn from labelled strings: random keys against names and the documents' own longer words.
 
-    Of the documents, at most `documents` are read, chosen by a hash of doc_id;
+    Of the documents, about `documents` are read, chosen by a hash of doc_id;
     their strings with a digit are left out, since these may be secrets.
     """
     words = F.slice(F.regexp_extract_all("text", F.lit("([A-Za-z_-]{8,})"), 1), 1, SAMPLE_STRINGS)
-    sample = docs.select("doc_id", whole_text()).orderBy(F.xxhash64("doc_id"), "text").limit(documents).select(words.alias("words")).collect()
+    rows = sample(docs, documents).select(whole_text()).select(words.alias("words")).collect()
     rng = np.random.default_rng(1)
-    return SecretScanner(random_strings(5000, rng), [*ordinary_names(5000, rng), *(word for row in sample for word in row.words)])
+    return SecretScanner(random_strings(5000, rng), [*ordinary_names(5000, rng), *(word for row in rows for word in row.words)])
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:

@@ -13,6 +13,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).alias(column)
 
 
+def sample(df: DataFrame, rows: int) -> DataFrame:
+    """About `rows` rows chosen by a hash of doc_id, or all if there are fewer."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The table, written once below the session's shared folder and read back.
 

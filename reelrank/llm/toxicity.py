@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.tables import whole_text
+from reelrank.llm.tables import sample, whole_text
 from reelrank.llm.text_arrays import Words, chunks, mix
 from reelrank.session import ship_package
 
@@ -21,7 +21,7 @@ IDENTITY_TERMS = (
     "catholic atheist immigrant immigrants refugee refugees disabled blind deaf old young"
 ).split()
 NEUTRAL_TERMS = ["person", "people", "someone", "everyone"]
-#: Labelled documents that the classifier learns from at most, and features it weighs.
+#: Labelled documents that the classifier learns from, about, and features it weighs.
 SAMPLE, FEATURES = 12_000, 1024
 #: Besides whole words, their first letters count: insults have many endings.
 PREFIXES = (4, 5)
@@ -95,10 +95,10 @@ def fit(sets: list[np.ndarray], labels: np.ndarray) -> Classifier:
     return Classifier(features, weights, bias)
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
-    """Learn from the labelled documents, at most `sample` of them, chosen by a hash of doc_id."""
+def train_classifier(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE) -> Classifier:
+    """Learn from the labelled documents, about `documents` of them, chosen by a hash of doc_id."""
     ship_package(docs.sparkSession)
-    chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(sample)
+    chosen = sample(labels.where("toxic is not null"), documents).select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", whole_text()).join(chosen, "doc_id").select("text", "toxic").mapInPandas(_distinct, "toxic int, features array<long>").toPandas()
     return fit([np.asarray(f, np.int64).view(np.uint64) for f in rows["features"]], rows["toxic"].to_numpy(np.int64))
 
