@@ -41,7 +41,7 @@ def block_of(col: str, blocks: int):
 
 
 def _top_mask(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Mask of entries at or above each row's k-th largest value (ties kept), among values > -inf."""
+    """Mask of entries of each row's k largest values > -inf; of equal ones, those in earlier columns."""
     n_rows, n_cols = values.shape
     mask = np.zeros_like(values, dtype=bool)
     if n_cols == 0:
@@ -55,7 +55,9 @@ def _top_mask(values: np.ndarray, k: np.ndarray) -> np.ndarray:
             mask[rows] = np.isfinite(sub)
             continue
         kth = -np.partition(-sub, kk - 1, axis=1)[:, kk - 1]
-        mask[rows] = (sub >= kth[:, None]) & np.isfinite(sub)
+        above, level = sub > kth[:, None], sub == kth[:, None]
+        room = kk - above.sum(axis=1, keepdims=True)
+        mask[rows] = (above | (level & (level.cumsum(axis=1) <= room))) & np.isfinite(sub)
     return mask
 
 
@@ -159,6 +161,7 @@ def _unseen_kernel(with_scores: bool, screen: tuple[int, int] | None = None):
         if users.empty or items.empty:
             return pd.DataFrame({USER: [], ITEM: [], "score": []})
         uid = users["_id"].to_numpy()
+        items = items.sort_values("_id")  # equal scores go to the smaller id
         iid = items["_id"].to_numpy()
         seen_rows = seen_cols = np.array([], dtype=np.int64)
         if len(seen):

@@ -3,27 +3,17 @@
 ``top_k_per_group`` is for small k: Spark inserts a partial per-partition
 limit before the shuffle, so a hot group sends at most k rows per map task.
 
-``rank_within_groups`` numbers every row of every group.  A window
-partitioned by the group key alone would sort a hot group in one task, so
-groups larger than ``rows_per_bucket`` are cut into buckets by approximate
-quantiles of a numeric lead key that follows the ranking order.  Each bucket
-is numbered by its own window, and a small table of per-bucket counts turns
-bucket numbers into ranks.  Buckets depend only on row values, so every
-stage and every retry sees the same ones.
+``rank_within_groups`` numbers every row of every group.  A group's rows are
+first counted by cell, such as the film and the rating.  The counts of the
+cells before a row's own, plus the row's number inside its cell, are its rank,
+so no task ever holds all rows of a group.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_part"
-_LOCAL = "_local_rank"
-_COUNT = "_part_rows"
-_OFFSET = "_rows_before"
-
 
 def top_k_per_group(
     df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank"
@@ -33,71 +23,30 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-#: Rows one task ranks at most, before a group is cut into buckets.
-ROWS_PER_BUCKET = 2_000_000
-#: Most hot groups whose splitters are broadcast; the bucket size grows to keep within it.
-MAX_HOT_GROUPS = 100_000
-#: Quantile accuracy used to place splitters.
-SPLITTER_ACCURACY = 10_000
-
-
 def rank_within_groups(
     df: DataFrame,
     group_cols: list[str],
-    order: list[Column],
-    lead: Column,
+    cell_cols: list[str],
+    cell_order: list[Column],
+    row_order: list[Column],
     rank_col: str = "rank",
     size_col: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Number every row 1..n within its group in ``order``; optionally add the group size n.
+    """Number every row 1..n within its group; optionally add the group size n.
 
-    ``lead`` is a numeric expression that never decreases along ``order``
-    (for a descending first key, its negation).  Equal keys may take either
-    of their ranks.  The result does not depend on the input's partitioning.
+    ``cell_order`` puts the cells of a group, given by ``cell_cols``, in a total
+    order, and ``row_order`` the rows inside a cell.  Ranks and sizes are long.
     """
-    keyed = df.withColumn("_lead", lead.cast("double"))
-    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    total, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
-    total, largest = total or 0, largest or 0
-    threshold = max(rows_per_bucket, math.ceil(total / MAX_HOT_GROUPS))
-
-    if largest <= threshold:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        out = keyed.withColumn(rank_col, F.row_number().over(w))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
-        return out.drop("_lead")
-
-    # At most total / threshold <= MAX_HOT_GROUPS groups are hot: a proven bound for the broadcast.
-    n_buckets = math.ceil(largest / threshold)
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    hot = F.broadcast(sizes.where(F.col("_n") > threshold).select(*group_cols))
-    splitters = (
-        keyed.join(hot, group_cols, "left_semi")
-        .groupBy(*group_cols)
-        .agg(F.percentile_approx("_lead", fractions, SPLITTER_ACCURACY).alias("_splitters"))
-    )
-    bucket = F.when(F.col("_splitters").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_splitters", lambda s: s < F.col("_lead")))
-    )
-    bucketed = keyed.join(F.broadcast(splitters), group_cols, "left").withColumn("_bucket", bucket)
-
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
-    )
-    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    keep = [*group_cols, "_bucket", "_before"]
+    cell = [*group_cols, *cell_cols]
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy(*cell_order).rowsBetween(Window.unboundedPreceding, -1)
+    cells = df.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cell_rows"))
+    cells = cells.withColumn("_before", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)))
     if size_col:
-        offsets = offsets.withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*group_cols)))
-        keep.append(size_col)
-    offsets = offsets.select(*keep)
-    cond = [local[c].eqNullSafe(offsets[c]) for c in [*group_cols, "_bucket"]]
-    joined = local.join(offsets, cond, "inner")
-    cols = [local[c] for c in df.columns]
-    extra = [(F.col("_before") + F.col("_local")).cast("int").alias(rank_col)]
+        cells = cells.withColumn("_group_rows", F.sum("_cell_rows").over(group))
+    rows = df.withColumn("_inside", F.row_number().over(Window.partitionBy(*cell).orderBy(*row_order))).alias("rows")
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"cells.{c}")) for c in cell]
+    result = [F.col(f"rows.{c}") for c in df.columns] + [(F.col("_before") + F.col("_inside")).alias(rank_col)]
     if size_col:
-        extra.append(offsets[size_col].cast("bigint").alias(size_col))
-    return joined.select(*cols, *extra)
+        result.append(F.col("_group_rows").alias(size_col))
+    return rows.join(cells.alias("cells"), same).select(*result)

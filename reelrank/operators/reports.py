@@ -27,19 +27,19 @@ def _prediction_order():
     return [round9(ALS).desc(), F.col(ITEM).asc(), F.col(RATING).desc()]
 
 
-def top_predicted(capped: DataFrame, k: int = 5) -> DataFrame:
-    """Each user's k held-out films with the highest capped prediction."""
-    return top_k_per_group(capped, [USER], _prediction_order(), k).select(USER, "rank", ITEM, TITLE, ALS)
+def top_predicted(capped: DataFrame, k: int = 5, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Each user's k held-out rows with the highest capped prediction; `carried` names columns to keep besides."""
+    return top_k_per_group(capped, [USER], _prediction_order(), k).select(USER, "rank", ITEM, TITLE, ALS, *carried)
 
 
 def ranked_predictions(capped: DataFrame) -> DataFrame:
     """All of each user's held-out predictions, highest first."""
-    ranked = rank_within_groups(capped, [USER], _prediction_order(), -round9(ALS))
-    return ranked.select(USER, "rank", ITEM, TITLE, RATING, ALS)
+    ranked = rank_within_groups(capped, [USER], [ALS, ITEM, RATING], _prediction_order(), [F.col(TITLE)])
+    return ranked.select(USER, F.col("rank").cast("int"), ITEM, TITLE, RATING, ALS)
 
 
 def predictions_by_error(with_errors: DataFrame) -> DataFrame:
     """Each user's predictions, smallest error first."""
     order = [round9("error").asc(), F.col(ITEM).asc(), F.col(RATING).asc()]
-    ranked = rank_within_groups(with_errors, [USER], order, round9("error"))
-    return ranked.select(USER, "rank", ITEM, TITLE, RATING, ALS, "error")
+    ranked = rank_within_groups(with_errors, [USER], ["error", ITEM, RATING], order, [F.col(TITLE)])
+    return ranked.select(USER, F.col("rank").cast("int"), ITEM, TITLE, RATING, ALS, "error")

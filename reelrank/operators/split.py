@@ -18,24 +18,18 @@ def split_hash(seed: int = 42):
     return F.md5(text)
 
 
-def balanced_split(enriched: DataFrame, seed: int = 42, **kwargs) -> DataFrame:
+def balanced_split(enriched: DataFrame, seed: int = 42) -> DataFrame:
     """Split each user's rows in halves: ceil(n/2) to train, floor(n/2) to test.
 
     Rows are ordered within the user by the seeded hash, then item, rating
     and timestamp (nulls first); row r is train when 2r <= n + 1, so a single
-    rating goes to train.  Ranking is skew-safe (see ``rank_within_groups``,
-    which takes the keyword arguments).
+    rating goes to train.  Only the ratings of one user for one film with the
+    same stars are numbered together.
     """
     keyed = enriched.withColumn("_h", split_hash(seed))
-    order = [
-        F.col("_h").asc(),
-        F.col(ITEM).asc(),
-        F.col(RATING).asc(),
-        F.col(TS).asc_nulls_first(),
-    ]
-    # The first 15 hex digits of the hash, as a number, follow the hash order.
-    lead = F.conv(F.substring("_h", 1, 15), 16, 10).cast("bigint")
-    ranked = rank_within_groups(keyed, [USER], order, lead, rank_col="_r", size_col="_n", **kwargs)
+    cells = [F.col("_h"), F.col(ITEM), F.col(RATING)]
+    times = [F.col(TS).asc_nulls_first()]
+    ranked = rank_within_groups(keyed, [USER], ["_h", ITEM, RATING], cells, times, rank_col="_r", size_col="_n")
     split = F.when(2 * F.col("_r") <= F.col("_n") + 1, F.lit(TRAIN)).otherwise(F.lit(TEST))
     return ranked.withColumn(SPLIT, split).drop("_h", "_r", "_n")
 

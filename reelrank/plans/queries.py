@@ -24,7 +24,7 @@ from reelrank.operators.split import split_balance as balance_of
 from reelrank.operators.split import split_union_check as union_check_of
 from reelrank.plans.workload import Workload, split_columns
 from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
-from reelrank.session import run_folder
+from reelrank.session import job_folder, run_folder
 from reelrank.sources.files import write_table
 from reelrank.sources.movies import ingest_movies
 from reelrank.sources.ratings import ingest_ratings
@@ -54,12 +54,14 @@ def movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the rating files into a ratings table and a quarantine; return the ratings table."""
+    """Stream the rating files into a ratings table and a quarantine; return the ratings table.
+
+    A later call for the same folder goes on where this one stopped.
+    """
     w = Workload(spark, folder)
-    out = run_folder(spark, "ratings-stream")
+    out = job_folder(spark, "ratings-stream", w.tables.folder)
     queries = start_ratings_stream(
-        spark, w.tables.folder, f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoints",
-        file_pattern="ratings.parquet",
+        spark, f"{w.tables.path('ratings')}*", f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoints"
     )
     for q in queries:
         q.awaitTermination()
@@ -241,10 +243,7 @@ def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
         USER, F.lit("history").alias("section"), "rank", ITEM, TITLE, RATING,
         F.lit(None).cast("double").alias(ev.ALS), F.lit(None).cast("double").alias("error"),
     )
-    top = reports.top_predicted(mine(w.capped)).join(
-        mine(w.errors).select(USER, ITEM, RATING, ev.ALS, "error").dropDuplicates([USER, ITEM, ev.ALS]),
-        [USER, ITEM, ev.ALS], "left",
-    ).select(USER, F.lit("top_predicted").alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error")
+    top = reports.top_predicted(mine(w.errors), carried=(RATING, "error")).select(USER, F.lit("top_predicted").alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error")
     everything = reports.predictions_by_error(mine(w.errors)).select(
         USER, F.lit("all_predictions").alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error"
     )
@@ -400,7 +399,7 @@ def model_save_and_load(spark: SparkSession, folder: str) -> DataFrame:
 def export_split_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the split partitioned by split, and the capped predictions; return the split read back."""
     w = Workload(spark, folder)
-    out = run_folder(spark, "export")
+    out = job_folder(spark, "export", w.tables.folder)
     write_table(split_columns(w.split), f"{out}/split", partition_by=[SPLIT])
     write_table(w.capped.select(USER, ITEM, RATING, TITLE, ev.ALS), f"{out}/predictions")
     back = spark.read.option("basePath", f"{out}/split").parquet(f"{out}/split")
@@ -449,7 +448,7 @@ def tune_als(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tune_and_save(spark: SparkSession, w: Workload, split: DataFrame):
     table, best = als.tune_als(split.where(F.col(SPLIT) == "train"))
-    best.write().overwrite().save(run_folder(spark, "best-model"))
+    best.write().overwrite().save(job_folder(spark, "best-model", w.tables.folder))
     return table, best
 
 

@@ -8,6 +8,7 @@ single machine a temporary folder is as shared as it gets.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder below the shared folder where a job keeps its output for one source, the same on every run."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/{name}-{hashlib.md5(source.encode()).hexdigest()[:12]}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

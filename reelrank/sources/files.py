@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def conform(df: DataFrame, types: dict[str, str], keep_extra: bool = False) -> DataFrame:
-    """Select the named columns cast to their types; optionally keep other columns after them.
+    """Select the named columns cast to their types, malformed values to null; optionally keep other columns after them.
 
     Columns are matched by name, never by position, so a reordered header
     cannot swap two columns.
@@ -35,7 +35,7 @@ def conform(df: DataFrame, types: dict[str, str], keep_extra: bool = False) -> D
     missing = [name for name in types if name.lower() not in present]
     if missing:
         raise ValueError(f"missing columns {missing}; found {df.columns}")
-    cols = [F.col(present[name.lower()]).cast(kind).alias(name) for name, kind in types.items()]
+    cols = [F.col(present[name.lower()]).try_cast(kind).alias(name) for name, kind in types.items()]
     if keep_extra:
         wanted = {name.lower() for name in types}
         cols += [F.col(c) for c in df.columns if c.lower() not in wanted]

@@ -32,16 +32,22 @@ def test_split_sizes(spark):
     }
 
 
-def test_split_is_the_same_when_hot_users_are_cut_into_buckets(spark):
+def test_split_of_a_dominant_user_and_film(spark):
+    from hashlib import md5
+
     rows = enriched_rows(spark, {1: 500, 2: 40, 3: 7})
-    # Repeated rows and a repeated pair with another rating: made-up duplicates for the test.
-    rows = rows.unionByName(rows.where("user_id = 2 AND movie_id < 1005"))
-    rows = rows.unionByName(rows.where("user_id = 1 AND movie_id = 1001").withColumn("rating", F.lit(0.5)))
-    plain = balanced_split(rows).collect()
-    bucketed = balanced_split(rows, rows_per_bucket=30).collect()
-    key = lambda r: (r.user_id, r.movie_id, r.rating, r.split)
-    assert sorted(map(key, plain)) == sorted(map(key, bucketed))
-    assert len(plain) == rows.count()
+    # Many ratings of one film by one user: made-up repeats for the test.
+    repeats = rows.where("user_id = 1 AND movie_id = 1001").crossJoin(spark.range(700)).withColumn("rating", F.col("id") % 3 + 1.0)
+    rows = rows.unionByName(repeats.drop("id"))
+    found = balanced_split(rows).groupBy("user_id", "movie_id", "rating", "split").count().collect()
+    wanted = {}
+    for user in (1, 2, 3):
+        own = [r for r in rows.collect() if r.user_id == user]
+        own.sort(key=lambda r: (md5(f"42:{r.user_id}:{r.movie_id}".encode()).hexdigest(), r.movie_id, r.rating))
+        for i, r in enumerate(own, 1):
+            key = (r.user_id, r.movie_id, r.rating, "train" if 2 * i <= len(own) + 1 else "test")
+            wanted[key] = wanted.get(key, 0) + 1
+    assert {(r.user_id, r.movie_id, r.rating, r.split): r["count"] for r in found} == wanted
 
 
 def test_split_does_not_depend_on_partitioning(spark):
