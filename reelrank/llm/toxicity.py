@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.tables import sample, whole_text
+from reelrank.llm.tables import sample, saved, whole_text
 from reelrank.llm.text_arrays import Words, chunks, mix
 from reelrank.session import ship_package
 
@@ -53,16 +53,15 @@ def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"toxic": batch["toxic"], "features": features})
 
 
-def choose_features(sets: list[np.ndarray], labels: np.ndarray, size: int = FEATURES) -> np.ndarray:
+def choose_features(rows: DataFrame, size: int = FEATURES) -> np.ndarray:
     """The features whose share differs most, in standard errors, between toxic and other texts."""
-    toxic, toxic_n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for s, y in zip(sets, labels, strict=True) if y)]), return_counts=True)
-    rest = np.concatenate([np.zeros(0, np.uint64), *(s for s, y in zip(sets, labels, strict=True) if not y)])
-    rest.sort()
-    rest_n = np.searchsorted(rest, toxic, "right") - np.searchsorted(rest, toxic)
-    positives, negatives = max(labels.sum(), 1), max((1 - labels).sum(), 1)
-    share = (toxic_n + rest_n + 1) / (positives + negatives + 2)
-    away = (toxic_n / positives - rest_n / negatives) / np.sqrt(share * (1 - share) * (1 / positives + 1 / negatives) + 1e-12)
-    return toxic[np.argsort(-np.abs(away), kind="stable")[:size]]
+    total = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
+    counts = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    share = (F.col("n") + 1) / (total["all"] + 2)
+    apart = F.col("toxic") / max(total["toxic"], 1) - (F.col("n") - F.col("toxic")) / max(total["all"] - total["toxic"], 1)
+    away = F.abs(apart) / F.sqrt(share * (1 - share))
+    top = counts.where("toxic > 0").orderBy(away.desc(), "feature").limit(size).select("feature").toPandas()
+    return top["feature"].to_numpy(np.int64).view(np.uint64)
 
 
 def swaps(features: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -75,20 +74,15 @@ def swaps(features: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.array(changes, np.float32).reshape(-1, len(features))
 
 
-def fit(sets: list[np.ndarray], labels: np.ndarray) -> Classifier:
+def fit(features: np.ndarray, table: np.ndarray, labels: np.ndarray) -> Classifier:
     """Logistic regression on feature presence, with a penalty on score changes under swapped identity terms."""
-    labels = np.asarray(labels, np.float32)
-    identity = np.unique(text_features([" ".join(IDENTITY_TERMS + NEUTRAL_TERMS)])[0])
-    features = np.union1d(choose_features(sets, labels), identity)
-    table = np.zeros((len(sets), len(features)), np.float32)
-    for row, own in zip(table, sets, strict=True):
-        row[np.isin(features, own)] = 1
+    labels = labels.astype(np.float32)
     changes = swaps(features, table)
     weights, bias = np.zeros(len(features), np.float32), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     first, second = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-    for step in range(1, STEPS + 1 if len(sets) else 1):
-        error = 1 / (1 + np.exp(-np.clip(table @ weights + bias, -30, 30))) - labels
-        slope = np.append(table.T @ error / len(sets) + SHRINKAGE * weights + FAIRNESS * changes.T @ (changes @ weights), error.mean())
+    for step in range(1, STEPS + 1 if len(table) else 1):
+        error = (1 / (1 + np.exp(-np.clip(table @ weights + bias, -30, 30))) - labels).astype(np.float32)
+        slope = np.append(table.T @ error / len(table) + SHRINKAGE * weights + FAIRNESS * changes.T @ (changes @ weights), error.mean())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         weights, bias = (weights - move[:-1]).astype(np.float32), bias - move[-1]
@@ -99,8 +93,21 @@ def train_classifier(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE
     """Learn from the labelled documents, about `documents` of them, chosen by a hash of doc_id."""
     ship_package(docs.sparkSession)
     chosen = sample(labels.where("toxic is not null"), documents).select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", whole_text()).join(chosen, "doc_id").select("text", "toxic").mapInPandas(_distinct, "toxic int, features array<long>").toPandas()
-    return fit([np.asarray(f, np.int64).view(np.uint64) for f in rows["features"]], rows["toxic"].to_numpy(np.int64))
+    labelled = docs.select("doc_id", whole_text()).join(chosen, "doc_id").select("text", "toxic")
+    rows = saved(labelled.mapInPandas(_distinct, "toxic int, features array<long>"), "labelled-features")
+    identity = text_features([" ".join(IDENTITY_TERMS + NEUTRAL_TERMS)])[0]
+    features = np.union1d(choose_features(rows), identity)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [np.flatnonzero(np.isin(features, np.asarray(f, np.int64).view(np.uint64))).astype(np.int32) for f in batch["features"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "places": own})
+
+    found = rows.mapInPandas(places, "toxic int, places array<int>").toPandas()
+    table = np.zeros((len(found), len(features)), np.float32)
+    for row, own in zip(table, found["places"], strict=True):
+        row[np.asarray(own, np.int64)] = 1
+    return fit(features, table, found["toxic"].to_numpy(np.int64))
 
 
 def score_texts(texts: list[str], model: Classifier) -> np.ndarray:

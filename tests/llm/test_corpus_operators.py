@@ -191,7 +191,7 @@ def test_packed_sequences_have_no_gaps(spark):
     assert packing.pack_documents(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_toxicity_learns_insults_and_not_groups():
+def test_toxicity_learns_insults_and_not_groups(spark):
     rng = random.Random(9)
     # Women are mentioned mostly in insulting sentences, which must not make the word itself count.
     texts, labels = [], []
@@ -200,7 +200,8 @@ def test_toxicity_learns_insults_and_not_groups():
         extra = (["idiots"] if toxic else []) + (["women"] if rng.random() < (0.7 if toxic else 0.05) else [])
         texts.append(" ".join(rng.sample(sentence(rng, 12) + extra, 12 + len(extra))))
         labels.append(int(toxic))
-    model = toxicity.fit([np.unique(toxicity.text_features([text])[0]) for text in texts], np.array(labels))
+    marks = spark.createDataFrame(list(enumerate(labels)) + [(0, labels[0]), (1, None)], "doc_id long, toxic int")
+    model = toxicity.train_classifier(documents(spark, texts), marks)
     scores = toxicity.score_texts(["you idiots", "women met today", "people met today", ""], model)
     assert scores[0] > 0.5 > scores[1:].max()
     assert abs(scores[1] - scores[2]) < 0.1
