@@ -34,18 +34,23 @@ def _usable(df: DataFrame, predicted: str) -> DataFrame:
     return df.where(p.isNotNull() & ~F.isnan(p))
 
 
-def error_measures(error: Column, outcome: Column) -> list[Column]:
-    """Aggregates of an error report; zero counts, error_sum 0 and accuracy 0 on no rows."""
-    n = F.count(F.lit(1))
-    tp = F.count_if(outcome == "true_positive")
+def error_measures(error: Column, outcome: Column, times: Column | int = 1) -> list[Column]:
+    """Aggregates of an error report; zero counts, error_sum 0 and accuracy 0 on no rows.
+
+    A row stands for ``times`` equal predictions.
+    """
+    times = times if isinstance(times, Column) else F.lit(times)
+    count = lambda rows: F.coalesce(F.sum(F.when(rows, times)), F.lit(0)).cast("bigint")
+    n = count(F.lit(True))
+    tp = count(outcome == "true_positive")
     return [
         n.alias("n_predictions"),
-        F.coalesce(F.sum(error), F.lit(0.0)).alias("error_sum"),
-        F.avg(error).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.count_if(outcome != "true_positive").alias("significant_errors"),
-        F.count_if(outcome == "false_positive").alias("false_positives"),
-        F.count_if(outcome == "false_negative").alias("false_negatives"),
+        F.coalesce(F.sum(error * times), F.lit(0.0)).alias("error_sum"),
+        safe_ratio(F.sum(error * times), n).alias("mae"),
+        F.sqrt(safe_ratio(F.sum(error * error * times), n)).alias("rmse"),
+        count(outcome != "true_positive").alias("significant_errors"),
+        count(outcome == "false_positive").alias("false_positives"),
+        count(outcome == "false_negative").alias("false_negatives"),
         tp.alias("true_positives"),
         F.coalesce(safe_ratio(tp, n), F.lit(0.0)).alias("accuracy"),
     ]
@@ -64,16 +69,16 @@ REPORT_COLUMNS = [
 ]
 
 
-def user_error_report(classified: DataFrame, predicted: str = ALS) -> DataFrame:
-    """Per user: error sum, MAE, RMSE, outcome counts and accuracy."""
+def user_error_report(classified: DataFrame, predicted: str = ALS, times: Column | int = 1) -> DataFrame:
+    """Per user: error sum, MAE, RMSE, outcome counts and accuracy; a row stands for ``times`` predictions."""
     rows = _usable(classified, predicted)
-    return rows.groupBy(USER).agg(*error_measures(F.col("error"), F.col("outcome")))
+    return rows.groupBy(USER).agg(*error_measures(F.col("error"), F.col("outcome"), times))
 
 
-def error_report(classified: DataFrame, predicted: str = ALS) -> DataFrame:
+def error_report(classified: DataFrame, predicted: str = ALS, times: Column | int = 1) -> DataFrame:
     """The same measures over all rows at once."""
     rows = _usable(classified, predicted)
-    return rows.agg(*error_measures(F.col("error"), F.col("outcome")))
+    return rows.agg(*error_measures(F.col("error"), F.col("outcome"), times))
 
 
 def report_for_users(report: DataFrame, users: DataFrame) -> DataFrame:

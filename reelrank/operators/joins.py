@@ -1,36 +1,22 @@
-"""Join helpers: a broadcast that checks its size first, and the rating-to-title join."""
+"""Joins of ratings and ranked lists to the catalogue.
+
+None of them asks for a broadcast: Spark broadcasts a side whose size in bytes
+is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.schema import GENRES, ITEM, RATING, TITLE, TS, USER
 
-#: Largest side, in rows, that is ever broadcast.  A catalogue of a few
-#: hundred thousand films is a few tens of MB; anything bigger is shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The count is one cheap job (Parquet answers it from footers); it is the
-    proof of size that a broadcast needs.  Beyond the limit, Spark's shuffled
-    join with adaptive skew handling takes over.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich_ratings(valid: DataFrame, movies: DataFrame) -> DataFrame:
     """Inner join of valid ratings to the catalogue; ratings of uncatalogued films are dropped.
 
-    The catalogue does not grow with the rating log, so it is broadcast and
-    the hot films never gather in one shuffle partition.
+    A catalogue small enough to be broadcast leaves the ratings where they are;
+    beyond that, adaptive execution splits the partitions of hot films.
     """
-    catalogue = bounded_broadcast(movies.select(ITEM, TITLE, GENRES))
+    catalogue = movies.select(ITEM, TITLE, GENRES)
     return valid.select(USER, ITEM, RATING, TS).join(catalogue, ITEM, "inner").select(
         USER, ITEM, RATING, TS, TITLE, GENRES
     )
@@ -38,4 +24,4 @@ def enrich_ratings(valid: DataFrame, movies: DataFrame) -> DataFrame:
 
 def attach_titles(df: DataFrame, movies: DataFrame) -> DataFrame:
     """Left-join titles onto an already ranked (and therefore short) list."""
-    return df.join(bounded_broadcast(movies.select(ITEM, TITLE)), ITEM, "left")
+    return df.join(movies.select(ITEM, TITLE), ITEM, "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import bounded_broadcast
 from reelrank.operators.split import TEST, TRAIN, held_out_rows, training_rows
 from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
 
@@ -31,7 +30,7 @@ def rated_items(enriched: DataFrame) -> DataFrame:
 
 def orphan_ratings(valid: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid ratings of films missing from the catalogue, per film."""
-    orphans = valid.join(bounded_broadcast(movies.select(ITEM)), ITEM, "left_anti")
+    orphans = valid.join(movies.select(ITEM), ITEM, "left_anti")
     return orphans.groupBy(ITEM).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.countDistinct(USER).alias("n_users"),
@@ -99,26 +98,76 @@ def sparsity(split: DataFrame, approximate: bool = False, rsd: float = 0.01) ->
 DESCRIBE_COLUMNS = [USER, ITEM, RATING]
 
 
+#: Ranges that a column's values are counted in at once.
+RANGES = 10_000
+
+
+def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
+    """The values at the given places, from 0, of a column in ascending order.
+
+    The values are counted in equal ranges between the smallest and the largest;
+    a range that holds a wanted place is then counted again in finer ranges,
+    until it holds one value only.  No task keeps more than one row per range.
+    """
+    x = F.col(column).cast("double")
+    values = df.where(x.isNotNull()).select(x.alias("x"))
+    low, high = values.agg(F.min("x"), F.max("x")).first()
+    pending, found = [(low, high, 0, ranks)] if ranks else [], {}
+    while pending:
+        low, high, before, wanted = pending.pop()
+        at = F.floor((F.col("x") - low) / ((high - low) or 1.0) * (RANGES - 1))
+        counted = values.where(F.col("x").between(low, high)).groupBy(at.alias("range"))
+        for part in counted.agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("range").collect():
+            inside = [rank for rank in wanted if before <= rank < before + part.n]
+            if inside and part.low == part.high:
+                found |= dict.fromkeys(inside, part.low)
+            elif inside:
+                pending.append((part.low, part.high, before, inside))
+            before += part.n
+    return found
+
+
+def exact_quartiles(df: DataFrame, column: str) -> Column:
+    """The three quartiles as an array, interpolated between the two nearest values; null without values."""
+    last = df.agg(F.count(column)).first()[0] - 1
+    if last < 0:
+        return F.lit(None).cast("array<double>")
+    places = [last * quarter for quarter in (1, 2, 3)]  # in quarters of a place
+    value = order_statistics(df, column, sorted({p // 4 for p in places} | {-(-p // 4) for p in places}))
+    return F.array(*[F.lit(value[p // 4] + (value[-(-p // 4)] - value[p // 4]) * (p % 4) / 4) for p in places])
+
+
+def ratings_by_month(valid: DataFrame) -> DataFrame:
+    """Ratings, users, films and the mean rating per calendar month in UTC; ratings without a time form one row."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(TS) / 86400).cast("int"))
+    return valid.groupBy(F.trunc(day, "month").alias("month")).agg(
+        F.count("*").alias("n_ratings"),
+        F.countDistinct(USER).alias("n_users"),
+        F.countDistinct(ITEM).alias("n_items"),
+        F.avg(RATING).alias("mean_rating"),
+    )
+
+
 def describe_ratings(train: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column.
 
-    Exact quartiles interpolate linearly between order statistics.  The
-    approximate form uses Greenwald-Khanna sketches (``percentile_approx``),
+    Exact quartiles interpolate linearly between order statistics, which are
+    found by counting (see ``order_statistics``).  The approximate form uses Greenwald-Khanna sketches (``percentile_approx``),
     whose rank error is about 1/accuracy of the row count.
     """
-    aggs = []
+    aggs, quartiles = [], {}
     for name in DESCRIBE_COLUMNS:
         x = F.col(name).cast("double")
         if approximate:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{name}__q"))
+            quartiles[name] = F.col(f"{name}__q")
         else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            quartiles[name] = exact_quartiles(train, name)
         aggs += [
             F.count(x).alias(f"{name}__count"),
             F.avg(x).alias(f"{name}__mean"),
             F.stddev_samp(x).alias(f"{name}__std"),
             F.min(x).alias(f"{name}__min"),
-            q.alias(f"{name}__q"),
             F.max(x).alias(f"{name}__max"),
         ]
     one_row = train.agg(*aggs)
@@ -129,9 +178,9 @@ def describe_ratings(train: DataFrame, approximate: bool = False, accuracy: int
             F.col(f"{name}__mean").alias("mean"),
             F.col(f"{name}__std").alias("std"),
             F.col(f"{name}__min").alias("min"),
-            F.col(f"{name}__q")[0].cast("double").alias("q25"),
-            F.col(f"{name}__q")[1].cast("double").alias("q50"),
-            F.col(f"{name}__q")[2].cast("double").alias("q75"),
+            quartiles[name][0].cast("double").alias("q25"),
+            quartiles[name][1].cast("double").alias("q50"),
+            quartiles[name][2].cast("double").alias("q75"),
             F.col(f"{name}__max").alias("max"),
         )
         for name in DESCRIBE_COLUMNS
@@ -151,7 +200,7 @@ def scorable_test_rows(split: DataFrame) -> DataFrame:
     return (
         held_out_rows(split)
         .join(users, USER, "left_semi")
-        .join(bounded_broadcast(items), ITEM, "left_semi")
+        .join(items, ITEM, "left_semi")
     )
 
 
@@ -162,7 +211,7 @@ def cold_start_report(split: DataFrame) -> DataFrame:
         held_out_rows(split)
         .select(USER, ITEM)
         .join(users.withColumn("_uk", F.lit(True)), USER, "left")
-        .join(bounded_broadcast(items.withColumn("_ik", F.lit(True))), ITEM, "left")
+        .join(items.withColumn("_ik", F.lit(True)), ITEM, "left")
     )
     known_user = F.col("_uk").isNotNull()
     known_item = F.col("_ik").isNotNull()

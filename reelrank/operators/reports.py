@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.expressions import round9
 from reelrank.operators.evaluation import ALS
-from reelrank.operators.joins import bounded_broadcast
 from reelrank.operators.ranking import rank_within_groups, top_k_per_group
 from reelrank.schema import ITEM, RATING, TITLE, TS, USER
 
 
 def for_users(df: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of the given users; a user listed many times does not repeat rows."""
-    return df.join(bounded_broadcast(users.select(USER).distinct()), USER, "left_semi")
+    return df.join(users.select(USER).distinct(), USER, "left_semi")
 
 
 def top_rated(train: DataFrame, k: int = 5) -> DataFrame:

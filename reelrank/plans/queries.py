@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import als
 from reelrank.operators import evaluation as ev
+from reelrank.operators import item_based
 from reelrank.operators import knn
 from reelrank.operators import profile
 from reelrank.operators import reports
@@ -22,6 +23,7 @@ from reelrank.operators.joins import attach_titles
 from reelrank.operators import matrix
 from reelrank.operators.split import split_balance as balance_of
 from reelrank.operators.split import split_union_check as union_check_of
+from reelrank.operators.split import held_out_rows, training_rows
 from reelrank.plans.workload import Workload, split_columns
 from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
 from reelrank.session import job_folder, run_folder
@@ -122,8 +124,13 @@ def sparsity_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile.sparsity(Workload(spark, folder).split, approximate=True)
 
 
+def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume and mean of the valid ratings, to notice bursts and changes of scale."""
+    return profile.ratings_by_month(Workload(spark, folder).tables.valid_ratings)
+
+
 def describe_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_ratings(Workload(spark, folder).train)
+    return profile.describe_ratings(training_rows(Workload(spark, folder).stable_split()))
 
 
 def describe_ratings_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,17 +201,18 @@ def classify_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_error_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.user_error_report(Workload(spark, folder).classified)
+    return ev.user_error_report(Workload(spark, folder).counted_errors, times=F.col("n"))
 
 
 def error_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.error_report(Workload(spark, folder).classified)
+    return ev.error_report(Workload(spark, folder).counted_errors, times=F.col("n"))
 
 
 def user_report_page(spark: SparkSession, folder: str) -> DataFrame:
     """Error report of every user looked up on the demo page, with zeros for unscorable users."""
     w = Workload(spark, folder)
-    return ev.report_for_users(ev.user_error_report(w.classified), w.requested_users(demo_only=True))
+    report = ev.user_error_report(w.counted_errors, times=F.col("n"))
+    return ev.report_for_users(report, w.requested_users(demo_only=True))
 
 
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +261,7 @@ def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("double").alias(RATING), F.lit(None).cast("double").alias(ev.ALS),
         F.lit(None).cast("double").alias("error"),
     )
-    stats = ev.report_for_users(ev.user_error_report(mine(w.classified)), users)
+    stats = ev.report_for_users(ev.user_error_report(mine(w.counted_errors), times=F.col("n")), users)
     page = history.unionByName(top).unionByName(everything).unionByName(summary)
     return page.join(stats, USER, "inner")
 
@@ -316,6 +324,23 @@ def knn_error_report(spark: SparkSession, folder: str) -> DataFrame:
     return ev.knn_error_report(Workload(spark, folder).model_comparison)
 
 
+def item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 19 most similar films of every film, by the train ratings they share."""
+    w = Workload(spark, folder)
+    titles = w.tables.movies.select(F.col(ITEM).alias("neighbor_id"), F.col(TITLE).alias("neighbor_title"))
+    found = item_based.item_neighbors(w.cells).join(titles, "neighbor_id", "left")
+    return found.select(ITEM, "rank", "neighbor_id", "neighbor_title", "similarity")
+
+
+def item_based_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the film neighbours, and list for every user five unseen films close to those they rated."""
+    w = Workload(spark, folder)
+    cells = matrix.user_item_matrix(training_rows(w.stable_split()))
+    out = job_folder(spark, "film-neighbours", w.tables.folder)
+    write_table(item_based.item_neighbors(cells), out)
+    return item_based.recommend_similar(spark.read.parquet(out), cells, w.tables.movies)
+
+
 # ------------------------------------------------ whole-catalogue ranking
 
 
@@ -338,6 +363,17 @@ def recommend_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return attach_titles(top, w.tables.movies).select(USER, "rank", ITEM, TITLE, "score")
 
 
+def recommend_users_for_item(spark: SparkSession, folder: str) -> DataFrame:
+    """For each catalogue film, the five users without a rating of it whom the saved model expects to like it most."""
+    w = Workload(spark, folder)
+    users, items, seen = _saved_model_candidates(w)
+    # The search for a user's films with the two sides exchanged.
+    names = {USER: ITEM, ITEM: USER}
+    exchanged = lambda df: df.toDF(*[names.get(c, c) for c in df.columns])
+    top = top_unseen_by_score(exchanged(items), exchanged(users), exchanged(seen), 5)
+    return attach_titles(exchanged(top), w.tables.movies).select(ITEM, TITLE, "rank", USER, "score")
+
+
 def recommend_saved_model_approx(spark: SparkSession, folder: str) -> DataFrame:
     from reelrank.operators.approx import approximate_top_unseen
 
@@ -410,31 +446,45 @@ def export_split_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_als(spark: SparkSession, folder: str) -> DataFrame:
-    """User factors of the app's model trained on the train rows."""
-    model = als.fit_als(Workload(spark, folder).train)
+    """User factors of the app's model trained on the train rows; the whole model is saved beside them."""
+    w = Workload(spark, folder)
+    model = als.fit_als(training_rows(w.stable_split()))
+    model.write().overwrite().save(job_folder(spark, "app-model", w.tables.folder))
     return als.user_factors(model)
 
 
-def _scorable_test(w: Workload) -> DataFrame:
-    return profile.scorable_test_rows(w.split).select(USER, ITEM, RATING, TITLE)
+def _scorable(split: DataFrame) -> DataFrame:
+    return profile.scorable_test_rows(split).select(USER, ITEM, RATING, TITLE)
 
 
 def predict_als(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    model = als.fit_als(w.train)
-    return als.predict_als(model, _scorable_test(w)).select(USER, ITEM, RATING, TITLE, "prediction")
+    split = w.stable_split()
+    model = als.fit_als(training_rows(split))
+    return als.predict_als(model, _scorable(split)).select(USER, ITEM, RATING, TITLE, "prediction")
 
 
 def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    train = w.train
+    train = training_rows(w.stable_split())
     return als.recommend_als(als.fit_als(train), train, w.tables.movies)
 
 
-def untuned_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
+def implicit_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five unseen films per user by how likely they watch them, learnt from what users rated, not how."""
     w = Workload(spark, folder)
-    model = als.fit_als(w.train, als.UNTUNED)
-    scored = als.predict_als(model, _scorable_test(w))
+    split = w.stable_split()
+    train = training_rows(split)
+    top = als.recommend_als(als.fit_als(train, implicit=True), train, w.tables.movies)
+    test = held_out_rows(split).select(USER, ITEM).distinct().withColumn("held_out", F.lit(True))
+    found = top.join(test, [USER, ITEM], "left")
+    return found.select(USER, "rank", ITEM, TITLE, "score", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+
+
+def untuned_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    split = Workload(spark, folder).stable_split()
+    model = als.fit_als(training_rows(split), als.UNTUNED)
+    scored = als.predict_als(model, _scorable(split))
     return scored.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sqrt(F.avg(F.pow(F.col(RATING) - F.col("prediction"), 2))).alias("rmse"),
@@ -498,12 +548,13 @@ def notebook_tune_and_compare(spark: SparkSession, folder: str) -> DataFrame:
 
     baseline = als.fit_als(train, als.UNTUNED)
     als.rmse_of(als.predict_als(baseline, scorable))
-    _, best = _tune_and_save(spark, w, split)
+    settings, best = _tune_and_save(spark, w, split)
 
     predictions = ev.cap_predictions(als.predict_als(best, scorable)).select(USER, ITEM, RATING, TITLE, ev.ALS)
     out = run_folder(spark, "notebook-run")
     write_table(predictions, f"{out}/predictions")
     write_table(split_columns(train), f"{out}/train")
+    write_table(settings, f"{out}/settings")
     predictions = spark.read.parquet(f"{out}/predictions")
 
     shifted = w.knn_predictions(knn.SHIFTED)

@@ -125,6 +125,10 @@ _BASE = (_VALID, _ENRICHED, _SPLIT)
 
 RATINGS_INGEST = _with(_VALID) + "SELECT user_id, movie_id, rating, ts FROM valid"
 
+RATINGS_BY_MONTH = _with(_VALID) + """SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_ratings,
+  count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_items, avg(rating) AS mean_rating
+  FROM valid GROUP BY 1"""
+
 INVALID_RATINGS = """SELECT * FROM (
   SELECT user_id, movie_id, rating, ts,
          CASE WHEN user_id IS NULL THEN 'null_user'
@@ -254,6 +258,36 @@ PREDICTIONS_BY_ERROR = _with(*_BASE, _SCORED) + """SELECT user_id, CAST(row_numb
 SAVED_MODEL_SCORING_JOB = _with(*_BASE, _SCORED) + "SELECT user_id, movie_id, rating, title, ALS_predicted FROM capped"
 
 USER_NEIGHBORS = _with(*_BASE, _CELLS, _NEIGHBORS) + "SELECT user_id, rank, neighbor_id, similarity FROM neighbors"
+
+_FILM_NEIGHBORS = """film_norms AS (
+  SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM cells GROUP BY movie_id
+),
+film_sims AS (
+  SELECT a.movie_id, b.movie_id AS neighbor_id, sum(a.rating * b.rating) / any_value(na.norm * nb.norm) AS similarity
+  FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  JOIN film_norms na ON na.movie_id = a.movie_id JOIN film_norms nb ON nb.movie_id = b.movie_id
+  GROUP BY a.movie_id, b.movie_id
+),
+film_neighbors AS (
+  SELECT movie_id, CAST(place AS INTEGER) AS rank, neighbor_id, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS place
+    FROM film_sims) WHERE place <= 19
+)"""
+ITEM_NEIGHBORS = _with(*_BASE, _CELLS, _FILM_NEIGHBORS) + """SELECT n.movie_id, n.rank, n.neighbor_id,
+  m.title AS neighbor_title, n.similarity FROM film_neighbors n LEFT JOIN movies m ON m.movie_id = n.neighbor_id"""
+ITEM_BASED_RECOMMENDATIONS = _with(
+    *_BASE, _CELLS, _FILM_NEIGHBORS,
+    """totals AS (SELECT movie_id, sum(similarity) AS total FROM film_neighbors GROUP BY movie_id),
+close_films AS (
+  SELECT c.user_id, n.movie_id, sum(n.similarity * c.rating) / any_value(t.total) AS score
+  FROM cells c JOIN film_neighbors n ON n.neighbor_id = c.movie_id JOIN totals t ON t.movie_id = n.movie_id
+  WHERE NOT EXISTS (SELECT 1 FROM cells o WHERE o.user_id = c.user_id AND o.movie_id = n.movie_id)
+  GROUP BY c.user_id, n.movie_id
+)""",
+) + """SELECT r.user_id, CAST(r.place AS INTEGER) AS rank, r.movie_id, m.title, r.score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS place
+  FROM close_films) r LEFT JOIN movies m ON m.movie_id = r.movie_id WHERE r.place <= 5"""
+
 PREDICT_KNN = _with(*_BASE, _CELLS, _NEIGHBORS, _knn("w_aligned")) + "SELECT * FROM knn"
 PREDICT_KNN_SHIFTED = _with(*_BASE, _CELLS, _NEIGHBORS, _knn("w_shifted")) + "SELECT * FROM knn"
 KNN_COVERAGE = _with(*_BASE, _CELLS, _NEIGHBORS, _knn("w_aligned")) + """SELECT count(*) AS n_pairs,
@@ -321,6 +355,11 @@ ranked_scores AS (
 RECOMMEND_SAVED_MODEL = _with(_VALID, _CATALOGUE_SCORES) + """SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank,
   r.movie_id, m.title, r.score FROM ranked_scores r JOIN movies m ON m.movie_id = r.movie_id WHERE r.rank <= 5"""
 
+RECOMMEND_USERS_FOR_ITEM = _with(_VALID, _CATALOGUE_SCORES) + """SELECT r.movie_id, m.title,
+  CAST(r.place AS INTEGER) AS rank, r.user_id, r.score FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, user_id) AS place
+  FROM all_scores) r JOIN movies m ON m.movie_id = r.movie_id WHERE r.place <= 5"""
+
 REQUEST_SERVING_JOB = _with(
     _VALID, _CATALOGUE_SCORES,
     """req AS (SELECT request_id, user_id, coalesce(n_recs, 5) AS n FROM user_requests
@@ -340,6 +379,7 @@ BY_QUERY: dict[str, str] = {
     "rated_items": RATED_ITEMS,
     "active_users": ACTIVE_USERS,
     "orphan_ratings": ORPHAN_RATINGS,
+    "ratings_by_month": RATINGS_BY_MONTH,
     "repeated_pairs": REPEATED_PAIRS,
     "data_overview": DATA_OVERVIEW,
     "balanced_split": BALANCED_SPLIT,
@@ -368,6 +408,8 @@ BY_QUERY: dict[str, str] = {
     "predictions_by_error": PREDICTIONS_BY_ERROR,
     "saved_model_scoring_job": SAVED_MODEL_SCORING_JOB,
     "user_neighbors": USER_NEIGHBORS,
+    "item_neighbors": ITEM_NEIGHBORS,
+    "item_based_recommendation_job": ITEM_BASED_RECOMMENDATIONS,
     "predict_knn": PREDICT_KNN,
     "predict_knn_shifted": PREDICT_KNN_SHIFTED,
     "knn_coverage": KNN_COVERAGE,
@@ -379,6 +421,7 @@ BY_QUERY: dict[str, str] = {
     "compare_models_by_user": COMPARE_MODELS_BY_USER,
     "knn_error_report": KNN_ERROR_REPORT,
     "recommend_saved_model": RECOMMEND_SAVED_MODEL,
+    "recommend_users_for_item": RECOMMEND_USERS_FOR_ITEM,
     "request_serving_job": REQUEST_SERVING_JOB,
     "model_save_and_load": MODEL_SAVE_AND_LOAD,
 }

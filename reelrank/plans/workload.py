@@ -79,6 +79,15 @@ class Workload:
     def classified(self) -> DataFrame:
         return ev.classify_errors(self.errors.select(USER, ITEM, RATING, ev.ALS, "error"))
 
+    @cached_property
+    def counted_errors(self) -> DataFrame:
+        """Classified errors with equal held-out ratings in one row and their number in ``n``.
+
+        A user then has at most one row per film and rating value, however often they rated.
+        """
+        counts = self.test.groupBy(USER, ITEM, RATING).agg(F.count("*").alias("n"))
+        return ev.classify_errors(ev.with_error(ev.cap_predictions(self.saved_model.score(counts))))
+
     def requested_users(self, demo_only: bool = False) -> DataFrame:
         return self.tables.requested_users(DEMO_PAGE if demo_only else None)
 
