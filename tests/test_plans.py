@@ -20,9 +20,9 @@ def test_no_cartesian_product(spark, data_dir, name):
 
 
 def test_valid_rating_filters_reach_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     text = plan(queries.enrich_ratings(spark, f"{data_dir}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(user_id), GreaterThanOrEqual(user_id,0)" in text.replace("\n", " ") or \
-        "IsNotNull(user_id)" in text
+    assert "GreaterThanOrEqual(user_id,0)" in text and "LessThanOrEqual(rating,5.0)" in text
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
