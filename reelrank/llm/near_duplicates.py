@@ -19,6 +19,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 32 bands of 5 places: a pair at similarity 0.8 shares no band once in 300,000 times.
 BANDS, ROWS = 32, 5
+#: A bucket with more texts outside its largest class is split by a second band; a pair at similarity 0.8 then shares
+#: no bucket once in 20,000 times.
+LARGE = 1000
 
 
 def text_key(column: str = "text") -> Column:
@@ -75,14 +78,38 @@ def _beside_leaders(members: DataFrame) -> DataFrame:
     return members.join(leaders.select("bucket", F.col("first.node").alias("other")), "bucket").where("node != other")
 
 
-def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between similar texts, enough of them to connect every group.
+def _across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their own class and the bucket's largest.
 
-    In each bucket all texts are compared with one leader, the text that shares
-    most bands with others: of an original and its edited copies, that is the
-    original.  Texts that differ from the leader are dealt anew by one more band,
-    so that texts which merely share a passage part, and are compared with the
-    next leader, until no bucket holds two of them.
+    `outside` is the number of the bucket's texts that are not in its largest class.
+    """
+    named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = named.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+    several = buckets.select("bucket", F.col("main.root").alias("main"), (F.col("size") - F.col("main.size")).alias("outside")).where("outside > 0")
+    return named.join(several, "bucket")
+
+
+def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members dealt anew by their band together with each later one."""
+    later = F.expr(f"slice(bands, band + 2, {BANDS})")
+    return members.join(texts.select("node", "bands"), "node").select("node", "band", F.explode(F.transform(later, lambda key: F.xxhash64("bucket", key))).alias("bucket"))
+
+
+def _classes(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The class (root) of every text that is similar to another.
+
+    First, in each bucket all texts are compared with one leader, the text that
+    shares most bands with others: of an original and its edited copies, that is
+    the original.  Texts that differ from the leader are dealt anew by one more
+    band and compared with the next leader, until no bucket holds two of them.
+    This joins most of each class at little cost.
+
+    Then the buckets that still hold several classes are searched to the end.
+    Texts outside a bucket's largest class lead in turn, more each time, and are
+    compared with all texts of other classes.  A leader then leaves the bucket,
+    and a bucket is done when only one class is left in it, so that no two
+    similar texts of a bucket stay apart.
     """
     buckets = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = saved(_shared(buckets), "buckets")
@@ -101,7 +128,25 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         if members.isEmpty():
             break
         links = links.union(saved(_similar(members.select("node", "other").distinct(), elements, similarity), "links"))
-    return links
+
+    roots, leading = connected(links), 4
+    members = saved(_across_classes(shared.drop("size"), roots), "members")
+    large = F.col("outside") > LARGE
+    if not members.where(large).isEmpty():
+        kept = members.where(~large).select("node", "band", "bucket")
+        members = saved(_across_classes(kept.union(_split(members.where(large), texts)), roots), "members")
+    while not members.isEmpty():
+        turn = F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 20)) * F.col("outside") < leading << 20
+        leads = (F.col("root") != F.col("main")) & turn
+        leaders = members.where(leads).select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
+        pairs = members.join(leaders, "bucket").where("root != other_root")
+        pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+        links = saved(_similar(pairs, elements, similarity), "links")
+        if not links.isEmpty():
+            roots = connected(roots.withColumnRenamed("root", "other").union(links))
+        members = saved(_across_classes(members.where(~leads).select("node", "band", "bucket"), roots), "members")
+        leading *= 4
+    return roots
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -121,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     rows = docs.select("doc_id", text_key().alias("node"), whole_text())
     sketches = saved(rows.mapInPandas(_bands, "doc_id long, node binary, bands array<long>"), "sketches")
     texts = saved(sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")), "texts")
-    roots = saved(texts.select("node", "doc_id").join(connected(_links(rows, texts, similarity)), "node", "left").withColumn("root", F.coalesce("root", "node")), "groups")
+    roots = saved(texts.select("node", "doc_id").join(_classes(rows, texts, similarity), "node", "left").withColumn("root", F.coalesce("root", "node")), "groups")
     classes = roots.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = roots.select("node", "root").join(classes, "root")
     return sketches.select("doc_id", "node").join(named, "node").select("doc_id", F.col("node").alias("text_key"), F.col("root").alias("group_key"), "class_id")

@@ -78,6 +78,26 @@ def test_near_duplicates_join_copies_of_one_original(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_brute_force_without_the_original(spark):
+    rng = random.Random(1)
+    original, texts = sentence(rng, 60), []
+    for i in range(60):  # copies of an original that is not among the texts; few are near each other
+        copy = list(original)
+        for place in rng.sample(range(60), 1):
+            copy[place] = f"new{i}"
+        texts.append(copy)
+    shingles = [{tuple(text[i : i + 5]) for i in range(len(text) - 4)} for text in texts]
+    wanted = list(range(len(texts)))
+    for i, one in enumerate(shingles):
+        for j, other in enumerate(shingles[:i]):
+            if wanted[i] != wanted[j] and len(one & other) >= 0.8 * len(one | other):
+                low, high = sorted((wanted[i], wanted[j]))
+                wanted = [low if x == high else x for x in wanted]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == wanted
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "node long, other long")
     roots = {row.node: row.root for row in connected(links).collect()}
