@@ -15,6 +15,8 @@ from reelrank.llm.phrase_fingerprints import fingerprint_documents
 from reelrank.llm.secret_scan import KINDS, scan_secrets, written_spans
 from reelrank.llm.token_counts import count_tokens
 from reelrank.llm.toxicity import score_toxicity, train_classifier
+from reelrank.llm.warc import archive_pages, read_page_index
+from reelrank.session import run_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +83,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read(spark, folder, "pages"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives into the shared folder; return what the archives hold of each page."""
+    out = run_folder(spark, "archives")
+    archive_pages(read(spark, folder, "pages"), out)
+    return read_page_index(spark, out)
