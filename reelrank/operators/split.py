@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.ranking import rank_within_groups
 from reelrank.schema import ITEM, RATING, SPLIT, TS, USER
 
 TRAIN = "train"
@@ -18,20 +17,40 @@ def split_hash(seed: int = 42):
     return F.md5(text)
 
 
-def balanced_split(enriched: DataFrame, seed: int = 42) -> DataFrame:
+def _cuts(ratings: DataFrame, order: list[Column]) -> DataFrame:
+    """For each user, the film and stars (the cell) that hold the last training row, and how many of its rows train.
+
+    A user has at most one cell per film and stars, however often they rated.
+    """
+    user = Window.partitionBy(USER)
+    upto = F.sum("_rows").over(user.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cells = ratings.groupBy(USER, ITEM, RATING).agg(F.count("*").alias("_rows"))
+    half = F.ceil(F.sum("_rows").over(user) / 2)
+    cells = cells.select("*", upto.alias("_upto"), half.alias("_half"))
+    taken = F.col("_half") - F.col("_upto") + F.col("_rows")
+    cut = cells.where((F.col("_upto") >= F.col("_half")) & (taken > 0))
+    return cut.select(USER, F.struct(*order).alias("_cut"), taken.alias("_taken"), "_rows")
+
+
+def balanced_split(ratings: DataFrame, seed: int = 42) -> DataFrame:
     """Split each user's rows in halves: ceil(n/2) to train, floor(n/2) to test.
 
-    Rows are ordered within the user by the seeded hash, then item, rating
-    and timestamp (nulls first); row r is train when 2r <= n + 1, so a single
-    rating goes to train.  Only the ratings of one user for one film with the
-    same stars are numbered together.
+    Rows are ordered within the user by the seeded hash, then item, rating and
+    timestamp (nulls first); row r is train when 2r <= n + 1, so a single rating
+    goes to train.  Each row is compared with its user's cut.  Rows are numbered
+    only where the cut falls among several ratings of one film with the same
+    stars.  Columns other than the rating's own are carried along, so join
+    titles afterwards.
     """
-    keyed = enriched.withColumn("_h", split_hash(seed))
-    cells = [F.col("_h"), F.col(ITEM), F.col(RATING)]
-    times = [F.col(TS).asc_nulls_first()]
-    ranked = rank_within_groups(keyed, [USER], ["_h", ITEM, RATING], cells, times, rank_col="_r", size_col="_n")
-    split = F.when(2 * F.col("_r") <= F.col("_n") + 1, F.lit(TRAIN)).otherwise(F.lit(TEST))
-    return ranked.withColumn(SPLIT, split).drop("_h", "_r", "_n")
+    place = [split_hash(seed), F.col(ITEM), F.col(RATING)]
+    rows = ratings.join(_cuts(ratings, place), USER)
+    at, inside = F.struct(*place), F.col("_taken") < F.col("_rows")
+    plain = rows.where((at != F.col("_cut")) | ~inside)
+    plain = plain.withColumn(SPLIT, F.when(at <= F.col("_cut"), TRAIN).otherwise(TEST))
+    number = F.row_number().over(Window.partitionBy(USER).orderBy(F.col(TS).asc_nulls_first()))
+    divided = rows.where((at == F.col("_cut")) & inside)
+    divided = divided.withColumn(SPLIT, F.when(number <= F.col("_taken"), TRAIN).otherwise(TEST))
+    return plain.unionByName(divided).select(*ratings.columns, SPLIT)
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -19,15 +19,16 @@ from reelrank.operators import profile
 from reelrank.operators import reports
 from reelrank.operators.blocks import top_unseen_by_score, unseen_pairs
 from reelrank.operators.factor_model import FactorModel
+from reelrank.operators.fold_in import fold_in_users
 from reelrank.operators.joins import attach_titles
 from reelrank.operators import matrix
 from reelrank.operators.split import split_balance as balance_of
 from reelrank.operators.split import split_union_check as union_check_of
-from reelrank.operators.split import held_out_rows, training_rows
-from reelrank.plans.workload import Workload, split_columns
-from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
+from reelrank.operators.split import held_out_rows
+from reelrank.plans.workload import Workload
+from reelrank.schema import FACTOR_TYPES, ITEM, RATING, SPLIT, TITLE, TS, USER
 from reelrank.session import job_folder, run_folder
-from reelrank.sources.files import write_table
+from reelrank.sources.files import conform, write_table
 from reelrank.sources.movies import ingest_movies
 from reelrank.sources.ratings import ingest_ratings
 from reelrank.sources.ratings import invalid_ratings as invalid_rows_of
@@ -104,11 +105,11 @@ def data_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's ratings halved into train and test, reproducibly."""
-    return split_columns(Workload(spark, folder).split)
+    return Workload(spark, folder).split
 
 
 def split_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return balance_of(Workload(spark, folder).split)
+    return balance_of(Workload(spark, folder).split_ratings)
 
 
 def split_union_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,11 +118,11 @@ def split_union_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sparsity(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.sparsity(Workload(spark, folder).split)
+    return profile.sparsity(Workload(spark, folder).split_ratings)
 
 
 def sparsity_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.sparsity(Workload(spark, folder).split, approximate=True)
+    return profile.sparsity(Workload(spark, folder).split_ratings, approximate=True)
 
 
 def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,7 @@ def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_ratings(training_rows(Workload(spark, folder).stable_split()))
+    return profile.describe_ratings(Workload(spark, folder, keep_split=True).train)
 
 
 def describe_ratings_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +150,11 @@ def top_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.cold_start_report(Workload(spark, folder).split)
+    return profile.cold_start_report(Workload(spark, folder).split_ratings)
 
 
 def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.mean_baseline_rmse(Workload(spark, folder).split)
+    return profile.mean_baseline_rmse(Workload(spark, folder).split_ratings)
 
 
 # ------------------------------------------------------------------ matrix
@@ -270,7 +271,7 @@ def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    return Workload(spark, folder).neighbors
+    return Workload(spark, folder, keep_split=True).neighbors
 
 
 def user_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,19 +281,19 @@ def user_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_knn(spark: SparkSession, folder: str) -> DataFrame:
-    return Workload(spark, folder).knn_predictions(knn.ALIGNED)
+    return Workload(spark, folder, keep_split=True).knn_predictions(knn.ALIGNED)
 
 
 def predict_knn_shifted(spark: SparkSession, folder: str) -> DataFrame:
-    return Workload(spark, folder).knn_predictions(knn.SHIFTED)
+    return Workload(spark, folder, keep_split=True).knn_predictions(knn.SHIFTED)
 
 
 def knn_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return knn.knn_coverage(Workload(spark, folder).knn_predictions(knn.ALIGNED))
+    return knn.knn_coverage(Workload(spark, folder, keep_split=True).knn_predictions(knn.ALIGNED))
 
 
 def _recommend_knn(spark, folder, score, weighting):
-    w = Workload(spark, folder)
+    w = Workload(spark, folder, keep_split=True)
     return knn.recommend_knn(w.neighbors, w.cells, w.tables.movies, score, weighting)
 
 
@@ -309,24 +310,24 @@ def recommend_knn_weighted_shifted(spark: SparkSession, folder: str) -> DataFram
 
 
 def with_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return Workload(spark, folder).model_comparison
+    return Workload(spark, folder, keep_split=True).model_comparison
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.compare_models(Workload(spark, folder).model_comparison)
+    return ev.compare_models(Workload(spark, folder, keep_split=True).model_comparison)
 
 
 def compare_models_by_user(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.compare_models_by_user(Workload(spark, folder).model_comparison)
+    return ev.compare_models_by_user(Workload(spark, folder, keep_split=True).model_comparison)
 
 
 def knn_error_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.knn_error_report(Workload(spark, folder).model_comparison)
+    return ev.knn_error_report(Workload(spark, folder, keep_split=True).model_comparison)
 
 
 def item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 most similar films of every film, by the train ratings they share."""
-    w = Workload(spark, folder)
+    w = Workload(spark, folder, keep_split=True)
     titles = w.tables.movies.select(F.col(ITEM).alias("neighbor_id"), F.col(TITLE).alias("neighbor_title"))
     found = item_based.item_neighbors(w.cells).join(titles, "neighbor_id", "left")
     return found.select(ITEM, "rank", "neighbor_id", "neighbor_title", "similarity")
@@ -334,8 +335,8 @@ def item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_based_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the film neighbours, and list for every user five unseen films close to those they rated."""
-    w = Workload(spark, folder)
-    cells = matrix.user_item_matrix(training_rows(w.stable_split()))
+    w = Workload(spark, folder, keep_split=True)
+    cells = w.cells
     out = job_folder(spark, "film-neighbours", w.tables.folder)
     write_table(item_based.item_neighbors(cells), out)
     return item_based.recommend_similar(spark.read.parquet(out), cells, w.tables.movies)
@@ -383,6 +384,19 @@ def recommend_saved_model_approx(spark: SparkSession, folder: str) -> DataFrame:
     return attach_titles(top, w.tables.movies).select(USER, "rank", ITEM, TITLE, "score")
 
 
+def new_user_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save factors of users whom the saved model doesn't know yet, and list for each five unseen films."""
+    w = Workload(spark, folder)
+    known = w.tables.user_factors.select(F.col("id").alias(USER))
+    ratings = w.tables.valid_ratings.join(known, USER, "left_anti")
+    out = job_folder(spark, "new-user-factors", w.tables.folder)
+    write_table(conform(fold_in_users(ratings, w.tables.item_factors), FACTOR_TYPES), out)
+    users = spark.read.parquet(out).withColumnRenamed("id", USER)
+    _, items, _ = _saved_model_candidates(w)
+    top = top_unseen_by_score(users, items, ratings.select(USER, ITEM).distinct(), 5)
+    return attach_titles(top, w.tables.movies).select(USER, "rank", ITEM, TITLE, "score")
+
+
 def request_serving_job(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each demo-page request with its number of unseen films by saved-model score."""
     w = Workload(spark, folder)
@@ -436,7 +450,7 @@ def export_split_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the split partitioned by split, and the capped predictions; return the split read back."""
     w = Workload(spark, folder)
     out = job_folder(spark, "export", w.tables.folder)
-    write_table(split_columns(w.split), f"{out}/split", partition_by=[SPLIT])
+    write_table(w.split, f"{out}/split", partition_by=[SPLIT])
     write_table(w.capped.select(USER, ITEM, RATING, TITLE, ev.ALS), f"{out}/predictions")
     back = spark.read.option("basePath", f"{out}/split").parquet(f"{out}/split")
     return back.select(USER, ITEM, RATING, TS, TITLE, "genres", F.col(SPLIT).cast("string"))
@@ -447,44 +461,42 @@ def export_split_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_als(spark: SparkSession, folder: str) -> DataFrame:
     """User factors of the app's model trained on the train rows; the whole model is saved beside them."""
-    w = Workload(spark, folder)
-    model = als.fit_als(training_rows(w.stable_split()))
+    w = Workload(spark, folder, keep_split=True)
+    model = als.fit_als(w.train_ratings)
     model.write().overwrite().save(job_folder(spark, "app-model", w.tables.folder))
     return als.user_factors(model)
 
 
-def _scorable(split: DataFrame) -> DataFrame:
-    return profile.scorable_test_rows(split).select(USER, ITEM, RATING, TITLE)
+def _scorable(w: Workload) -> DataFrame:
+    """Test rows whose user and film have train rows, with titles."""
+    rows = profile.scorable_test_rows(w.split_ratings)
+    return attach_titles(rows, w.tables.movies).select(USER, ITEM, RATING, TITLE)
 
 
 def predict_als(spark: SparkSession, folder: str) -> DataFrame:
-    w = Workload(spark, folder)
-    split = w.stable_split()
-    model = als.fit_als(training_rows(split))
-    return als.predict_als(model, _scorable(split)).select(USER, ITEM, RATING, TITLE, "prediction")
+    w = Workload(spark, folder, keep_split=True)
+    model = als.fit_als(w.train_ratings)
+    return als.predict_als(model, _scorable(w)).select(USER, ITEM, RATING, TITLE, "prediction")
 
 
 def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
-    w = Workload(spark, folder)
-    train = training_rows(w.stable_split())
-    return als.recommend_als(als.fit_als(train), train, w.tables.movies)
+    w = Workload(spark, folder, keep_split=True)
+    return als.recommend_als(als.fit_als(w.train_ratings), w.train_ratings, w.tables.movies)
 
 
 def implicit_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Five unseen films per user by how likely they watch them, learnt from what users rated, not how."""
-    w = Workload(spark, folder)
-    split = w.stable_split()
-    train = training_rows(split)
-    top = als.recommend_als(als.fit_als(train, implicit=True), train, w.tables.movies)
-    test = held_out_rows(split).select(USER, ITEM).distinct().withColumn("held_out", F.lit(True))
+    w = Workload(spark, folder, keep_split=True)
+    top = als.recommend_als(als.fit_als(w.train_ratings, implicit=True), w.train_ratings, w.tables.movies)
+    test = held_out_rows(w.split_ratings).select(USER, ITEM).distinct().withColumn("held_out", F.lit(True))
     found = top.join(test, [USER, ITEM], "left")
     return found.select(USER, "rank", ITEM, TITLE, "score", F.coalesce("held_out", F.lit(False)).alias("held_out"))
 
 
 def untuned_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    split = Workload(spark, folder).stable_split()
-    model = als.fit_als(training_rows(split), als.UNTUNED)
-    scored = als.predict_als(model, _scorable(split))
+    w = Workload(spark, folder, keep_split=True)
+    model = als.fit_als(w.train_ratings, als.UNTUNED)
+    scored = als.predict_als(model, _scorable(w))
     return scored.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sqrt(F.avg(F.pow(F.col(RATING) - F.col("prediction"), 2))).alias("rmse"),
@@ -492,23 +504,21 @@ def untuned_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_als(spark: SparkSession, folder: str) -> DataFrame:
-    table, _ = als.tune_als(Workload(spark, folder).stable_split().where(F.col(SPLIT) == "train"))
+    table, _ = als.tune_als(Workload(spark, folder, keep_split=True).train_ratings)
     return table
 
 
-def _tune_and_save(spark: SparkSession, w: Workload, split: DataFrame):
-    table, best = als.tune_als(split.where(F.col(SPLIT) == "train"))
+def _tune_and_save(spark: SparkSession, w: Workload):
+    table, best = als.tune_als(w.train_ratings)
     best.write().overwrite().save(job_folder(spark, "best-model", w.tables.folder))
     return table, best
 
 
 def tuning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Best setting of the tuning, refitted on all train rows, with its held-out RMSE."""
-    w = Workload(spark, folder)
-    split = w.stable_split()
-    table, best = _tune_and_save(spark, w, split)
-    scorable = profile.scorable_test_rows(split).select(USER, ITEM, RATING)
-    test_rmse = als.rmse_of(als.predict_als(best, scorable))
+    w = Workload(spark, folder, keep_split=True)
+    table, best = _tune_and_save(spark, w)
+    test_rmse = als.rmse_of(als.predict_als(best, _scorable(w)))
     chosen = table.where("is_best").select("rank", "reg_param")
     return chosen.select(
         F.col("rank").cast("int"), "reg_param", F.lit(10).alias("max_iter"),
@@ -520,7 +530,7 @@ def app_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The app's run: validated ratings, written split, app-preset ALS, capped held-out predictions."""
     w = Workload(spark, folder)
     out = run_folder(spark, "app-run")
-    write_table(split_columns(w.split), f"{out}/split", partition_by=[SPLIT])
+    write_table(w.split, f"{out}/split", partition_by=[SPLIT])
     split = spark.read.parquet(f"{out}/split")
     train = split.where(F.col(SPLIT) == "train")
     model = als.fit_als(train, als.APP)
@@ -532,28 +542,24 @@ def app_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalogue_top_n_job(spark: SparkSession, folder: str) -> DataFrame:
     """The smaller notebook's run: its ALS preset, five best unseen train films per looked-up user."""
-    w = Workload(spark, folder)
-    split = w.stable_split()
-    train = split.where(F.col(SPLIT) == "train")
-    model = als.fit_als(train, als.CATALOGUE)
-    return als.recommend_als(model, train, w.tables.movies, 5, users=w.requested_users(), score_col="prediction")
+    w = Workload(spark, folder, keep_split=True)
+    model = als.fit_als(w.train_ratings, als.CATALOGUE)
+    return als.recommend_als(model, w.train_ratings, w.tables.movies, 5, users=w.requested_users(), score_col="prediction")
 
 
 def notebook_tune_and_compare(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook's run: baseline, tuning, exports, saved model, then ALS against KNN by RMSE."""
-    w = Workload(spark, folder)
-    split = w.stable_split()
-    train = split.where(F.col(SPLIT) == "train")
-    scorable = profile.scorable_test_rows(split).select(USER, ITEM, RATING, TITLE)
+    w = Workload(spark, folder, keep_split=True)
+    scorable = _scorable(w)
 
-    baseline = als.fit_als(train, als.UNTUNED)
+    baseline = als.fit_als(w.train_ratings, als.UNTUNED)
     als.rmse_of(als.predict_als(baseline, scorable))
-    settings, best = _tune_and_save(spark, w, split)
+    settings, best = _tune_and_save(spark, w)
 
     predictions = ev.cap_predictions(als.predict_als(best, scorable)).select(USER, ITEM, RATING, TITLE, ev.ALS)
     out = run_folder(spark, "notebook-run")
     write_table(predictions, f"{out}/predictions")
-    write_table(split_columns(train), f"{out}/train")
+    write_table(w.train, f"{out}/train")
     write_table(settings, f"{out}/settings")
     predictions = spark.read.parquet(f"{out}/predictions")
 

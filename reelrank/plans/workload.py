@@ -13,8 +13,9 @@ from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.joins import enrich_ratings
 from reelrank.operators.matrix import user_item_matrix
 from reelrank.operators.split import balanced_split, held_out_rows, training_rows
-from reelrank.schema import ITEM, RATING, SPLIT, TITLE, USER
-from reelrank.session import shared_folder
+from reelrank.schema import ITEM, RATING, SPLIT, TITLE, TS, USER
+from reelrank.session import run_folder, shared_folder
+from reelrank.sources.files import write_table
 from reelrank.sources.tables import Tables
 
 DEMO_PAGE = "recommendation demo"
@@ -24,9 +25,11 @@ SAVED_RANK = 30
 class Workload:
     """The tables of one folder and the derived tables most jobs start from."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_split: bool = False):
+        """``keep_split`` writes the split once, for jobs that read it in several stages."""
         self.spark = spark
         self.tables = Tables(spark, folder)
+        self.keep_split = keep_split
 
     # ------------------------------------------------------------ ratings
 
@@ -35,13 +38,20 @@ class Workload:
         return enrich_ratings(self.tables.valid_ratings, self.tables.movies)
 
     @cached_property
-    def split(self) -> DataFrame:
-        return balanced_split(self.enriched)
+    def split_ratings(self) -> DataFrame:
+        """The ratings of catalogued films with their half of the split, without titles."""
+        catalogued = self.tables.valid_ratings.join(self.tables.movies.select(ITEM), ITEM, "left_semi")
+        found = balanced_split(catalogued.select(USER, ITEM, RATING, TS))
+        if not self.keep_split:
+            return found
+        out = run_folder(self.spark, "split")
+        write_table(found, out, partition_by=[SPLIT])
+        return self.spark.read.schema(found.schema).parquet(out)
 
-    def stable_split(self) -> DataFrame:
-        """The split, checkpointed to the shared folder when several stages read it."""
-        shared_folder(self.spark)
-        return self.split.checkpoint(eager=True)
+    @cached_property
+    def split(self) -> DataFrame:
+        """The split ratings with titles and genres, which are joined last."""
+        return split_columns(self.split_ratings.join(self.tables.movies, ITEM))
 
     @property
     def train(self) -> DataFrame:
@@ -51,9 +61,14 @@ class Workload:
     def test(self) -> DataFrame:
         return held_out_rows(self.split)
 
+    @property
+    def train_ratings(self) -> DataFrame:
+        """Train rows without titles."""
+        return training_rows(self.split_ratings)
+
     @cached_property
     def cells(self) -> DataFrame:
-        return user_item_matrix(self.train)
+        return user_item_matrix(self.train_ratings)
 
     # --------------------------------------------------------- saved model
 
@@ -85,7 +100,7 @@ class Workload:
 
         A user then has at most one row per film and rating value, however often they rated.
         """
-        counts = self.test.groupBy(USER, ITEM, RATING).agg(F.count("*").alias("n"))
+        counts = held_out_rows(self.split_ratings).groupBy(USER, ITEM, RATING).agg(F.count("*").alias("n"))
         return ev.classify_errors(ev.with_error(ev.cap_predictions(self.saved_model.score(counts))))
 
     def requested_users(self, demo_only: bool = False) -> DataFrame:
@@ -100,7 +115,7 @@ class Workload:
         return knn.user_neighbors(self.cells).checkpoint(eager=True)
 
     def knn_predictions(self, weighting: str) -> DataFrame:
-        pairs = self.test.select(USER, ITEM)
+        pairs = held_out_rows(self.split_ratings).select(USER, ITEM)
         return knn.predict_knn(pairs, self.neighbors, self.cells, weighting)
 
     @cached_property
