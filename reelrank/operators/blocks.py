@@ -18,22 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.expressions import round9
+from reelrank.operators.bounded_ranking import bounded_lists
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.schema import ITEM, RATING, USER
-from reelrank.session import ship_package
+from reelrank.session import ship_package, shuffle_partitions
 
 #: Users per block: the dense similarity block is at most this squared, in doubles.
 USER_BLOCK = 2048
-#: Films per block when scoring whole catalogues.
+#: Films per block when listing whole catalogues.
 ITEM_BLOCK = 4096
+#: Users and films per block when ranking by score; large ones, as every block of one side is sent to all of the other.
+RANKED_USERS, RANKED_ITEMS = 8192, 32_768
+#: Fewest keys for which a block of its own is worthwhile.
+SMALL_BLOCK = 256
 #: Films per dense slice when multiplying rating blocks.
 ITEM_SLICE = 4096
 
 
-def n_blocks(df: DataFrame, key: str, block: int) -> int:
-    """How many hash blocks keep about ``block`` distinct keys each (from a HyperLogLog estimate)."""
+def n_blocks(df: DataFrame, key: str, block: int, tasks: int = 1) -> int:
+    """How many hash blocks keep about ``block`` distinct keys each (from a HyperLogLog estimate).
+
+    With less data than fills ``tasks`` blocks there are up to that many smaller ones.
+    """
     estimate = df.agg(F.approx_count_distinct(key, 0.02)).first()[0] or 0
-    return max(1, math.ceil(estimate * 1.1 / block))
+    return max(1, math.ceil(estimate * 1.1 / block), min(tasks, estimate // SMALL_BLOCK))
 
 
 def block_of(col: str, blocks: int):
@@ -135,26 +143,7 @@ def cosine_top_k(cells: DataFrame, k: int = 19, block: int = USER_BLOCK) -> Data
 # ------------------------------------------------------- unseen films by score
 
 
-def _screened_scores(um: np.ndarray, im: np.ndarray, seen_rows, seen_cols, dims: int, keep: int) -> np.ndarray:
-    """Exact scores for each user's ``keep`` best unseen films by a partial dot over ``dims`` coordinates.
-
-    The coordinates are the ones with the largest mean product in this
-    block; every other film scores -inf.
-    """
-    weight = um.mean(axis=0) * im.mean(axis=0)
-    coords = np.argsort(-weight)[: min(dims, um.shape[1])]
-    rough = um[:, coords] @ im[:, coords].T
-    rough[seen_rows, seen_cols] = -np.inf
-    keep = min(keep, im.shape[0])
-    cand = np.argpartition(-rough, keep - 1, axis=1)[:, :keep]
-    scores = np.full(rough.shape, -np.inf)
-    exact = np.einsum("ur,ukr->uk", um, im[cand])
-    np.put_along_axis(scores, cand, exact, axis=1)
-    scores[seen_rows, seen_cols] = -np.inf
-    return scores
-
-
-def _unseen_kernel(with_scores: bool, screen: tuple[int, int] | None = None):
+def _unseen_kernel(with_scores: bool):
     def run(key, factors, seen):
         users = factors[factors["_kind"] == "u"]
         items = factors[factors["_kind"] == "i"]
@@ -176,14 +165,8 @@ def _unseen_kernel(with_scores: bool, screen: tuple[int, int] | None = None):
             return pd.DataFrame({USER: uid[rows], ITEM: iid[cols], "score": scores[rows, cols]})
         um = np.stack(users["_features"].to_numpy()).astype(np.float64)
         im = np.stack(items["_features"].to_numpy()).astype(np.float64)
-        if screen is None:
-            scores = um @ im.T
-            scores[seen_rows, seen_cols] = -np.inf
-        else:
-            scores = _screened_scores(um, im, seen_rows, seen_cols, *screen)
         k = users["_k"].to_numpy().astype(np.int64)
-        rows, cols = np.nonzero(_top_mask(np.round(scores, 9), k))
-        return pd.DataFrame({USER: uid[rows], ITEM: iid[cols], "score": scores[rows, cols]})
+        return bounded_lists(uid, um, iid, im, seen_rows, seen_cols, k)
 
     return run
 
@@ -195,10 +178,9 @@ def _blocked_unseen(
     with_scores: bool,
     user_block: int,
     item_block: int,
-    screen: tuple[int, int] | None = None,
 ) -> DataFrame:
     ship_package(users.sparkSession)
-    u_blocks = n_blocks(users, USER, user_block)
+    u_blocks = n_blocks(users, USER, user_block, shuffle_partitions(users.sparkSession))
     i_blocks = n_blocks(items, ITEM, item_block)
     feature = (lambda c: F.col(c)) if with_scores else (lambda c: F.lit(None).cast("array<float>"))
     k_col = F.col("_k").cast("int") if with_scores else F.lit(0)
@@ -225,7 +207,7 @@ def _blocked_unseen(
     return (
         factors.groupBy("_ub", "_ib")
         .cogroup(seen_b.groupBy("_ub", "_ib"))
-        .applyInPandas(_unseen_kernel(with_scores, screen), schema=f"{USER} long, {ITEM} long, score double")
+        .applyInPandas(_unseen_kernel(with_scores), schema=f"{USER} long, {ITEM} long, score double")
     )
 
 
@@ -234,22 +216,20 @@ def top_unseen_by_score(
     item_factors: DataFrame,
     seen: DataFrame,
     k: int | str = 5,
-    user_block: int = USER_BLOCK,
-    item_block: int = ITEM_BLOCK,
-    screen: tuple[int, int] | None = None,
+    user_block: int = RANKED_USERS,
+    item_block: int = RANKED_ITEMS,
 ) -> DataFrame:
     """For every user, the k best films by factor dot product that the user has not seen.
 
     ``user_factors``: (user_id, features); ``item_factors``: (movie_id,
     features); ``seen``: (user_id, movie_id) pairs to exclude.  ``k`` is a
     number or the name of a per-user column of ``user_factors``.  Ranks
-    follow the score rounded to 9 decimals, then film id; exact unless
-    ``screen=(dims, keep)`` asks each block to score exactly only the
-    ``keep`` films per user that lead on its ``dims`` strongest coordinates.
+    follow the score rounded to 9 decimals, then film id.  The lists are exact,
+    though most films of a large catalogue are never scored.
     """
     k_col = F.col(k) if isinstance(k, str) else F.lit(k)
     users = user_factors.select(USER, "features", k_col.alias("_k"))
-    candidates = _blocked_unseen(users, item_factors, seen, True, user_block, item_block, screen)
+    candidates = _blocked_unseen(users, item_factors, seen, True, user_block, item_block)
     order = [round9("score").desc(), F.col(ITEM).asc()]
     if isinstance(k, str):
         from pyspark.sql import Window
