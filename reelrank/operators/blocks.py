@@ -48,7 +48,7 @@ def block_of(col: str, blocks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(blocks)).cast("int")
 
 
-def _top_mask(values: np.ndarray, k: np.ndarray) -> np.ndarray:
+def top_mask(values: np.ndarray, k: np.ndarray) -> np.ndarray:
     """Mask of entries of each row's k largest values > -inf; of equal ones, those in earlier columns."""
     n_rows, n_cols = values.shape
     mask = np.zeros_like(values, dtype=bool)
@@ -106,10 +106,10 @@ def _neighbour_kernel(k: int):
         if p == q:
             np.fill_diagonal(ranked, -np.inf)
         out = []
-        rows, cols = np.nonzero(_top_mask(ranked, np.full(lu.size, k)))
+        rows, cols = np.nonzero(top_mask(ranked, np.full(lu.size, k)))
         out.append(pd.DataFrame({USER: lu[rows], "neighbor_id": ru[cols], "similarity": cos[rows, cols]}))
         if p != q:
-            cols_t, rows_t = np.nonzero(_top_mask(ranked.T, np.full(ru.size, k)))
+            cols_t, rows_t = np.nonzero(top_mask(ranked.T, np.full(ru.size, k)))
             out.append(
                 pd.DataFrame({USER: ru[cols_t], "neighbor_id": lu[rows_t], "similarity": cos[rows_t, cols_t]})
             )

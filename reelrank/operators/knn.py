@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.expressions import round9, safe_ratio
+from reelrank.functions.expressions import safe_ratio
 from reelrank.operators.blocks import cosine_top_k
 from reelrank.operators.joins import attach_titles
-from reelrank.operators.ranking import top_k_per_group
+from reelrank.operators.sparse_products import best_products
 from reelrank.schema import ITEM, RATING, TITLE, USER
 
 NEIGHBOURS = 19
@@ -36,12 +36,6 @@ def neighbour_weights(neighbors: DataFrame, weighting: str = ALIGNED) -> DataFra
     return neighbors.select(USER, "neighbor_id", weight.alias("weight"))
 
 
-def _neighbour_cells(weights: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each user's neighbours' cells: (user_id, movie_id, weight, rating)."""
-    theirs = cells.select(F.col(USER).alias("neighbor_id"), ITEM, F.col(RATING).alias("_r"))
-    return weights.join(theirs, "neighbor_id").select(USER, ITEM, "weight", "_r")
-
-
 def recommend_knn(
     neighbors: DataFrame,
     cells: DataFrame,
@@ -56,20 +50,14 @@ def recommend_knn(
     ``score='weighted'``: sum of weight * rating over the sum of the weights
     of all the user's neighbours (unrated counts as 0).  Short lists stay short.
     """
-    weights = neighbour_weights(neighbors, weighting)
-    per_film = _neighbour_cells(weights, cells).groupBy(USER, ITEM).agg(
-        F.sum("_r").alias("_sum"), F.sum(F.col("weight") * F.col("_r")).alias("_wsum")
-    )
-    unseen = per_film.join(cells.select(USER, ITEM), [USER, ITEM], "left_anti")
-    if score == "sum":
-        scored = unseen.withColumn("score", F.col("_sum"))
-    elif score == "weighted":
-        totals = weights.groupBy(USER).agg(F.sum("weight").alias("_wtot"))
-        scored = unseen.join(totals, USER).withColumn("score", safe_ratio("_wsum", "_wtot"))
-    else:
+    if score not in ("sum", "weighted"):
         raise ValueError(f"unknown score {score!r}")
-    order = [round9("score").desc(), F.col(ITEM).asc()]
-    top = top_k_per_group(scored.select(USER, ITEM, "score"), [USER], order, k)
+    weights = neighbour_weights(neighbors, weighting)
+    share = F.lit(1.0) if score == "sum" else safe_ratio("weight", F.sum("weight").over(Window.partitionBy(USER)))
+    left = weights.select(F.col(USER).alias("row"), F.col("neighbor_id").alias("mid"), share.alias("value"))
+    right = cells.select(F.col(USER).alias("mid"), F.col(ITEM).alias("column"), F.col(RATING).alias("value"))
+    seen = cells.select(F.col(USER).alias("row"), F.col(ITEM).alias("column"))
+    top = best_products(left, right, seen, k).withColumnsRenamed({"row": USER, "column": ITEM})
     return attach_titles(top, movies).select(USER, "rank", ITEM, TITLE, "score")
 
 
