@@ -3,10 +3,9 @@
 ``top_k_per_group`` is for small k: Spark inserts a partial per-partition
 limit before the shuffle, so a hot group sends at most k rows per map task.
 
-``rank_within_groups`` numbers every row of every group.  A group's rows are
-first counted by cell, such as the film and the rating.  The counts of the
-cells before a row's own, plus the row's number inside its cell, are its rank,
-so no task ever holds all rows of a group.
+``rank_repeated`` numbers every row of every group, of a table that holds equal
+rows once with their number.  A user then has at most one row per film and stars,
+however often they rated, and the copies get their ranks without being sorted.
 """
 
 from __future__ import annotations
@@ -23,30 +22,17 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def rank_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    cell_cols: list[str],
-    cell_order: list[Column],
-    row_order: list[Column],
-    rank_col: str = "rank",
-    size_col: str | None = None,
+def rank_repeated(
+    df: DataFrame, group_cols: list[str], order: list[Column], k: int | None = None, times: str = "n", rank_col: str = "rank"
 ) -> DataFrame:
-    """Number every row 1..n within its group; optionally add the group size n.
-
-    ``cell_order`` puts the cells of a group, given by ``cell_cols``, in a total
-    order, and ``row_order`` the rows inside a cell.  Ranks and sizes are long.
-    """
-    cell = [*group_cols, *cell_cols]
-    group = Window.partitionBy(*group_cols)
-    before = group.orderBy(*cell_order).rowsBetween(Window.unboundedPreceding, -1)
-    cells = df.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cell_rows"))
-    cells = cells.withColumn("_before", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)))
-    if size_col:
-        cells = cells.withColumn("_group_rows", F.sum("_cell_rows").over(group))
-    rows = df.withColumn("_inside", F.row_number().over(Window.partitionBy(*cell).orderBy(*row_order))).alias("rows")
-    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"cells.{c}")) for c in cell]
-    result = [F.col(f"rows.{c}") for c in df.columns] + [(F.col("_before") + F.col("_inside")).alias(rank_col)]
-    if size_col:
-        result.append(F.col("_group_rows").alias(size_col))
-    return rows.join(cells.alias("cells"), same).select(*result)
+    """Each row ``times`` times, numbered 1, 2, ... within its group in ``order``; only the first ``k`` if given."""
+    if k is not None:
+        df = top_k_per_group(df, group_cols, order, k).drop("rank")
+    so_far = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_last", F.sum(times).over(so_far))
+    first = F.col("_last") - F.col(times) + 1
+    if k is not None:
+        rows = rows.where(first <= k)
+    last = F.col("_last") if k is None else F.least("_last", F.lit(k))
+    ranks = F.sequence(first.cast("int"), last.cast("int"))
+    return rows.withColumn(rank_col, F.explode(ranks)).drop("_last", times)

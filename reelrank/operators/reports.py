@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.expressions import round9
 from reelrank.operators.evaluation import ALS
-from reelrank.operators.ranking import rank_within_groups, top_k_per_group
+from reelrank.operators.ranking import rank_repeated, top_k_per_group
 from reelrank.schema import ITEM, RATING, TITLE, TS, USER
 
 
@@ -26,19 +26,17 @@ def _prediction_order():
     return [round9(ALS).desc(), F.col(ITEM).asc(), F.col(RATING).desc()]
 
 
-def top_predicted(capped: DataFrame, k: int = 5, carried: tuple[str, ...] = ()) -> DataFrame:
-    """Each user's k held-out rows with the highest capped prediction; `carried` names columns to keep besides."""
-    return top_k_per_group(capped, [USER], _prediction_order(), k).select(USER, "rank", ITEM, TITLE, ALS, *carried)
+def top_predicted(counted: DataFrame, k: int = 5) -> DataFrame:
+    """Each user's k held-out ratings with the highest capped prediction; ``n`` tells how often a row occurs."""
+    return rank_repeated(counted, [USER], _prediction_order(), k)
 
 
-def ranked_predictions(capped: DataFrame) -> DataFrame:
-    """All of each user's held-out predictions, highest first."""
-    ranked = rank_within_groups(capped, [USER], [ALS, ITEM, RATING], _prediction_order(), [F.col(TITLE)])
-    return ranked.select(USER, F.col("rank").cast("int"), ITEM, TITLE, RATING, ALS)
+def ranked_predictions(counted: DataFrame) -> DataFrame:
+    """All of each user's held-out predictions, highest first; ``n`` tells how often a row occurs."""
+    return rank_repeated(counted, [USER], _prediction_order())
 
 
-def predictions_by_error(with_errors: DataFrame) -> DataFrame:
-    """Each user's predictions, smallest error first."""
+def predictions_by_error(counted: DataFrame) -> DataFrame:
+    """Each user's predictions, smallest error first; ``n`` tells how often a row occurs."""
     order = [round9("error").asc(), F.col(ITEM).asc(), F.col(RATING).asc()]
-    ranked = rank_within_groups(with_errors, [USER], ["error", ITEM, RATING], order, [F.col(TITLE)])
-    return ranked.select(USER, F.col("rank").cast("int"), ITEM, TITLE, RATING, ALS, "error")
+    return rank_repeated(counted, [USER], order)

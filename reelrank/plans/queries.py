@@ -225,15 +225,21 @@ def mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_predicted(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_predicted(Workload(spark, folder).capped)
+    w = Workload(spark, folder)
+    top = attach_titles(reports.top_predicted(w.counted_errors), w.tables.movies)
+    return top.select(USER, "rank", ITEM, TITLE, ev.ALS)
 
 
 def ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ranked_predictions(Workload(spark, folder).capped)
+    w = Workload(spark, folder)
+    ranked = attach_titles(reports.ranked_predictions(w.counted_errors), w.tables.movies)
+    return ranked.select(USER, "rank", ITEM, TITLE, RATING, ev.ALS)
 
 
 def predictions_by_error(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.predictions_by_error(Workload(spark, folder).errors)
+    w = Workload(spark, folder)
+    ranked = attach_titles(reports.predictions_by_error(w.counted_errors), w.tables.movies)
+    return ranked.select(USER, "rank", ITEM, TITLE, RATING, ev.ALS, "error")
 
 
 def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,9 +258,11 @@ def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
         USER, F.lit("history").alias("section"), "rank", ITEM, TITLE, RATING,
         F.lit(None).cast("double").alias(ev.ALS), F.lit(None).cast("double").alias("error"),
     )
-    top = reports.top_predicted(mine(w.errors), carried=(RATING, "error")).select(USER, F.lit("top_predicted").alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error")
-    everything = reports.predictions_by_error(mine(w.errors)).select(
-        USER, F.lit("all_predictions").alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error"
+    predictions = mine(w.counted_errors)
+    lists = {"top_predicted": reports.top_predicted(predictions), "all_predictions": reports.predictions_by_error(predictions)}
+    top, everything = (
+        attach_titles(rows, w.tables.movies).select(USER, F.lit(name).alias("section"), "rank", ITEM, TITLE, RATING, ev.ALS, "error")
+        for name, rows in lists.items()
     )
     summary = users.select(
         USER, F.lit("summary").alias("section"), F.lit(0).alias("rank"),
@@ -262,7 +270,7 @@ def recommendation_demo_page(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("double").alias(RATING), F.lit(None).cast("double").alias(ev.ALS),
         F.lit(None).cast("double").alias("error"),
     )
-    stats = ev.report_for_users(ev.user_error_report(mine(w.counted_errors), times=F.col("n")), users)
+    stats = ev.report_for_users(ev.user_error_report(predictions, times=F.col("n")), users)
     page = history.unionByName(top).unionByName(everything).unionByName(summary)
     return page.join(stats, USER, "inner")
 
