@@ -21,6 +21,7 @@ from reelrank.operators.blocks import top_unseen_by_score, unseen_pairs
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.fold_in import fold_in_users
 from reelrank.operators.joins import attach_titles
+from reelrank.operators.list_quality import compare_lists, popular_unseen, relevant_films
 from reelrank.operators import matrix
 from reelrank.operators.split import split_balance as balance_of
 from reelrank.operators.split import split_union_check as union_check_of
@@ -463,6 +464,24 @@ def export_split_and_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(USER, ITEM, RATING, TS, TITLE, "genres", F.col(SPLIT).cast("string"))
 
 
+def top_n_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare four recommenders by the held-out films that their lists of five contain."""
+    w = Workload(spark, folder, keep_split=True)
+    t, cells = w.tables, w.cells
+    relevant = relevant_films(cells, held_out_rows(w.split_ratings))
+    relevant = relevant.join(t.user_factors.select(F.col("id").alias(USER)), USER, "left_semi")
+    users = t.user_factors.withColumnRenamed("id", USER).join(relevant.select(USER), USER, "left_semi")
+    films = t.item_factors.withColumnRenamed("id", ITEM).join(cells.select(ITEM), ITEM, "left_semi")
+    similar = run_folder(spark, "film-neighbours")
+    write_table(item_based.item_neighbors(cells), similar)
+    return compare_lists({
+        "factors": top_unseen_by_score(users, films, cells.select(USER, ITEM), 5),
+        "popular": popular_unseen(cells),
+        "user_knn": knn.recommend_knn(w.neighbors, cells, t.movies, "weighted", knn.ALIGNED),
+        "item_knn": item_based.recommend_similar(spark.read.parquet(similar), cells, t.movies),
+    }, relevant)
+
+
 # --------------------------------------------------------------------- ALS
 
 
@@ -515,6 +534,13 @@ def tune_als(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def tuning_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out error of every setting and fold behind the tuning, to judge its spread."""
+    rows = als.fold_errors(Workload(spark, folder, keep_split=True).train_ratings)
+    columns = "reg_param double, rank int, fold int, n_held_out bigint, n_scored bigint, rmse double"
+    return spark.createDataFrame(rows, columns)
+
+
 def _tune_and_save(spark: SparkSession, w: Workload):
     table, best = als.tune_als(w.train_ratings)
     best.write().overwrite().save(job_folder(spark, "best-model", w.tables.folder))
