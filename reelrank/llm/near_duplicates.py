@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 32 bands of 5 places: a pair at similarity 0.8 shares no band once in 300,000 times.
 BANDS, ROWS = 32, 5
-#: A bucket with more texts outside its largest class is split by a second band; a pair at similarity 0.8 then shares
-#: no bucket once in 20,000 times.
-LARGE = 1000
+#: Bands whose buckets are searched to the end; a pair at similarity 0.8 shares none of them once in 600 times.
+SEARCHED = 16
+#: Texts of a bucket that are compared with each other; larger buckets are dealt anew by this many further bands each.
+BUCKET, FURTHER = 1000, 8
 
 
 def text_key(column: str = "text") -> Column:
@@ -79,21 +81,75 @@ def _beside_leaders(members: DataFrame) -> DataFrame:
 
 
 def _across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their own class and the bucket's largest.
-
-    `outside` is the number of the bucket's texts that are not in its largest class.
-    """
+    """The members of buckets that hold several classes, with their class (root) and the bucket's number of texts."""
     named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = named.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
-    several = buckets.select("bucket", F.col("main.root").alias("main"), (F.col("size") - F.col("main.size")).alias("outside")).where("outside > 0")
-    return named.join(several, "bucket")
-
-
-def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members dealt anew by their band together with each later one."""
-    later = F.expr(f"slice(bands, band + 2, {BANDS})")
-    return members.join(texts.select("node", "bands"), "node").select("node", "band", F.explode(F.transform(later, lambda key: F.xxhash64("bucket", key))).alias("bucket"))
+    several = named.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("one"), F.max("root").alias("other"))
+    return named.join(several.where("one != other").select("bucket", "size"), "bucket")
+
+
+def _dealt_anew(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members by their bucket together with each of the next bands."""
+    places = F.sequence(F.lit(1), F.lit(FURTHER))
+    further = F.explode(F.transform(places, lambda k: (F.col("band") + k) % BANDS)).alias("next")
+    rows = members.join(texts.select("node", "bands"), "node").select("node", "bucket", "bands", further)
+    return rows.select("node", F.col("next").alias("band"), F.xxhash64("bucket", F.col("bands")[F.col("next")]).alias("bucket"))
+
+
+def bucket_links(roots: list, elements: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes of a bucket which similar texts connect, one per joined class."""
+    if len(elements) == 2:
+        one, other = map(len, elements)
+        if min(one, other) < similarity * max(one, other):
+            return []
+        both = len(np.intersect1d(*elements, assume_unique=True))
+        return [(0, 1)] if both >= similarity * (one + other - both) else []
+    _, classes = np.unique(np.array(roots, dtype=object), return_inverse=True)
+    sizes = np.fromiter(map(len, elements), np.int64, len(elements))
+    _, values = np.unique(np.concatenate(elements), return_inverse=True)
+    owners = np.repeat(np.arange(len(elements)), sizes)[np.argsort(values, kind="stable")]
+    counts = np.bincount(values)
+    first, starts = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    found = []
+    # Of two texts in different classes, one is outside the largest class.
+    for text in np.flatnonzero(classes != np.bincount(classes).argmax()):
+        if (classes == classes[0]).all():
+            break
+        mine = values[starts[text] : starts[text] + sizes[text]]
+        at = np.repeat(first[mine] - (np.cumsum(counts[mine]) - counts[mine]), counts[mine])
+        both = np.bincount(owners[np.arange(len(at)) + at], minlength=len(elements))
+        for other in np.flatnonzero(both >= similarity * (sizes + sizes[text] - both)):
+            if classes[other] != classes[text]:
+                found.append((int(text), int(other)))
+                classes[classes == classes[other]] = classes[text]
+    return found
+
+
+def _links_inside(similarity: float):
+    """Links between the texts of each bucket; rows arrive sorted by bucket."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+
+        def links(rows: pd.DataFrame) -> pd.DataFrame:
+            buckets, nodes, roots, elements = (rows[name].to_numpy() for name in ("bucket", "node", "root", "elements"))
+            edges = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1), len(rows)]
+            pairs = [
+                (nodes[a + one], nodes[a + other]) for a, b in pairwise(edges) if b - a > 1
+                for one, other in bucket_links(roots[a:b], elements[a:b], similarity)
+            ]
+            return pd.DataFrame(pairs, columns=["node", "other"])
+
+        for batch in batches:
+            last = batch["bucket"].iloc[-1]
+            whole = np.searchsorted(batch["bucket"].to_numpy(), last)
+            if whole or (held and held[-1]["bucket"].iloc[-1] != last):
+                yield links(pd.concat([*held, batch.iloc[:whole]]))
+                held = []
+            held.append(batch.iloc[whole:])
+        if held:
+            yield links(pd.concat(held))
+
+    return run
 
 
 def _classes(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -105,11 +161,11 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     band and compared with the next leader, until no bucket holds two of them.
     This joins most of each class at little cost.
 
-    Then the buckets that still hold several classes are searched to the end.
-    Texts outside a bucket's largest class lead in turn, more each time, and are
-    compared with all texts of other classes.  A leader then leaves the bucket,
-    and a bucket is done when only one class is left in it, so that no two
-    similar texts of a bucket stay apart.
+    Then the buckets of half the bands that still hold several classes are
+    searched to the end: all their texts are compared within one task.  Buckets
+    too large for that are dealt anew by further bands, of which similar texts
+    share some, until they are small enough.  A text is therefore compared with
+    a bounded number of others, however many texts are almost similar.
     """
     buckets = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = saved(_shared(buckets), "buckets")
@@ -129,24 +185,16 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             break
         links = links.union(saved(_similar(members.select("node", "other").distinct(), elements, similarity), "links"))
 
-    roots, leading = connected(links), 4
-    members = saved(_across_classes(shared.drop("size"), roots), "members")
-    large = F.col("outside") > LARGE
-    if not members.where(large).isEmpty():
-        kept = members.where(~large).select("node", "band", "bucket")
-        members = saved(_across_classes(kept.union(_split(members.where(large), texts)), roots), "members")
-    while not members.isEmpty():
-        turn = F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 20)) * F.col("outside") < leading << 20
-        leads = (F.col("root") != F.col("main")) & turn
-        leaders = members.where(leads).select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        pairs = members.join(leaders, "bucket").where("root != other_root")
-        pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
-        links = saved(_similar(pairs, elements, similarity), "links")
-        if not links.isEmpty():
-            roots = connected(roots.withColumnRenamed("root", "other").union(links))
-        members = saved(_across_classes(members.where(~leads).select("node", "band", "bucket"), roots), "members")
-        leading *= 4
-    return roots
+    roots = connected(links)
+    members = saved(_across_classes(shared.where(F.col("band") < SEARCHED).drop("size"), roots), "members")
+    small, large = F.col("size") <= BUCKET, F.col("size") > BUCKET
+    searched = members.where(small)
+    while not members.where(large).isEmpty():
+        members = saved(_across_classes(_dealt_anew(members.where(large), texts), roots), "members")
+        searched = searched.union(members.where(small))
+    inside = searched.select("bucket", "node", "root").join(elements, "node").repartition("bucket").sortWithinPartitions("bucket")
+    found = inside.mapInPandas(_links_inside(similarity), "node binary, other binary")
+    return connected(roots.withColumnRenamed("root", "other").union(saved(found, "links")))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

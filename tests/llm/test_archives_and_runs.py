@@ -4,10 +4,11 @@ import gzip
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql.datasource import EqualTo, In
 
-from reelrank.llm import conversation_trie, periodic_runs, warc, warc_records
+from reelrank.llm import conversation_trie, near_duplicates, periodic_runs, warc, warc_records
 
 WORDS = periodic_runs.MIN_WORDS
 
@@ -131,3 +132,48 @@ def test_records_of_any_packing_are_skipped_exactly(tmp_path, pack):
                     assert record.payload() == block.split(b"\r\n\r\n", 1)[1]
                 at = record.end()
             assert at == (tmp_path / "a.warc").stat().st_size
+
+
+def components(sets, similarity):
+    """The smallest member of each set's class, from all pairs."""
+    names = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if len(one & other) >= similarity * len(one | other) and names[i] != names[j]:
+                low, high = sorted((names[i], names[j]))
+                names = [low if name == high else name for name in names]
+    return names
+
+
+@pytest.mark.parametrize("replaced", [2, 3])
+def test_large_families_of_almost_similar_texts(spark, monkeypatch, replaced):
+    """Versions of an absent original are about as similar as the limit; buckets of 60 texts must be dealt anew."""
+    monkeypatch.setattr(near_duplicates, "BUCKET", 60)
+    rng = random.Random(replaced)
+    original, texts = [str(rng.random()) for _ in range(120)], []
+    for _ in range(300):
+        words = list(original)
+        for at in rng.sample(range(120), replaced):
+            words[at] = str(rng.random())
+        texts.append(" ".join(words).replace(".", ""))
+    split = [text.split() for text in texts]
+    wanted = components([{tuple(words[i : i + 5]) for i in range(116)} for words in split], near_duplicates.SIMILARITY)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert sum(found[i] == name for i, name in enumerate(wanted)) >= 0.98 * len(texts)
+    assert all(wanted[found[i]] == wanted[i] for i in found)
+
+
+def test_links_of_a_bucket_join_what_all_pairs_join():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        kinds = rng.integers(0, 60, (4, 20))
+        sets = [np.unique(np.where(rng.random(20) < 0.1, rng.integers(0, 60, 20), kinds[rng.integers(4)])) for _ in range(rng.integers(2, 15))]
+        names = [bytes([i]) for i in range(len(sets))]
+        wanted = components([set(s.tolist()) for s in sets], 0.7)
+        classes = list(range(len(sets)))
+        for one, other in near_duplicates.bucket_links(names, sets, 0.7):
+            low, high = sorted((classes[one], classes[other]))
+            assert low != high
+            classes = [low if name == high else name for name in classes]
+        assert classes == wanted
