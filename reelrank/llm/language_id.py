@@ -35,6 +35,9 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     array = TextArray([text.lower() for text in texts])
     letters = (array.classes == LETTER) | (array.classes == MARK)
+    # Marks belong to words, but a text of marks alone has no letter.
+    written = np.logical_or.reduceat(array.classes == LETTER, array.boundaries[:-1]) if texts else np.zeros(0, bool)
+    letters &= np.append(np.repeat(written, np.diff(array.boundaries)), False)
     kept = np.flatnonzero(letters | np.append(True, letters[:-1]))
     points = np.where(letters[kept], array.points[kept], BLANK).astype(np.int64)
     owners = np.searchsorted(array.boundaries, kept) - 1  # a boundary belongs to the text before it
@@ -110,6 +113,12 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """The documents whose text has a language; all columns stay."""
+    """The documents whose text has a language, that is at least one letter; all columns stay.
+
+    Null and empty texts go, repeated rows stay.  If no profile was learnt, as
+    from documents without any lang, texts with a letter stay as well.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
     ship_package(docs.sparkSession)
     return docs.where(predicted(profiles)["lang_pred"] != UNKNOWN)

@@ -155,9 +155,11 @@ def test_languages_of_unseen_texts(spark):
     rows = [(make(lang), lang) for lang in letters for _ in range(20)] + [(None, "aa"), ("x", None)]
     profiles = language_id.language_profiles(spark.createDataFrame(rows, "text string, lang string"))
     wanted = [lang for lang in letters for _ in range(5)]
-    found = {r.doc_id: r for r in language_id.identify_languages(documents(spark, [make(lang) for lang in wanted] + ["12 !"]), profiles).collect()}
-    assert [found[i].lang_pred for i in range(17)] == [*wanted, "und", "und"]
+    found = {r.doc_id: r for r in language_id.identify_languages(documents(spark, [make(lang) for lang in wanted] + ["12 !", "\u2764\ufe0f"]), profiles).collect()}
+    assert [found[i].lang_pred for i in range(18)] == [*wanted, "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())
+    unlabelled = spark.createDataFrame([("ab", None), ("\u2764\ufe0f", None), (None, None)], "text string, lang string")
+    assert [r.text for r in language_id.in_known_languages(unlabelled, language_id.language_profiles(unlabelled)).collect()] == ["ab"]
 
 
 def test_fingerprints_compare_edited_and_next_texts(spark):
