@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from reelrank.llm.warc_records import Record, digest_hex, digest_text, written_record, zipped
 from reelrank.session import ship_package
 
-#: Bytes of archives per reading task and, before packing, per written file.
-TASK_BYTES = FILE_BYTES = 128 << 20
+#: Bytes of archives per reading task, and bytes per written file before packing.
+TASK_BYTES, FILE_BYTES = 8 << 20, 128 << 20
 #: Bytes of payloads sent to Spark at once.
 BATCH_BYTES = 8 << 20
 #: Columns that are header values, and their headers.

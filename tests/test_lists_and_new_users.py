@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from reelrank.operators import als, bounded_ranking, list_quality, sparse_products
+from reelrank.operators import als, bounded_ranking, list_quality, matrix, sparse_products
 from reelrank.operators.fold_in import fold_in_users, solve_nonnegative
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
@@ -113,3 +113,9 @@ def test_every_setting_sees_the_same_folds(spark):
     assert [row[3:5] for row in found[:3]] == [row[3:5] for row in found[3:]]
     assert sum(row[3] for row in found[:3]) == len(rows) and sum(row[4] for row in found[:3]) == len(rows) - 1
     assert all(row[5] > 0 for row in found)
+
+
+def test_user_vectors_hold_each_users_cells(spark):
+    cells = spark.createDataFrame([(1, 5, 3.0), (1, 2, 4.0), (2, 5, 0.5)], RATINGS)
+    found = {r.user_id: (r.ratings, r.n_items, r.norm) for r in matrix.user_vectors(cells).collect()}
+    assert found == {1: ({2: 4.0, 5: 3.0}, 2, 5.0), 2: ({5: 0.5}, 1, 0.5)}
