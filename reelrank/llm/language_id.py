@@ -17,6 +17,8 @@ from reelrank.session import ship_package
 #: The most frequent n-grams kept of a language and of a document.
 PROFILE = 400
 UNKNOWN = "und"
+#: Characters handled at once; their n-grams take up to a hundred times as many bytes.
+CHARACTERS = 1 << 18
 BLANK = 1
 
 
@@ -51,7 +53,7 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             texts = texts.tolist()
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, CHARACTERS):
                 grams, n = np.unique(letter_grams(texts[a:b])[0], return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
@@ -88,7 +90,7 @@ def predicted(profiles: Profiles) -> Column:
     def predict(column: pd.Series) -> pd.DataFrame:
         texts = column.tolist()
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        for a, b in chunks(texts) if profiles.languages else []:
+        for a, b in chunks(texts, CHARACTERS) if profiles.languages else []:
             grams, owners = letter_grams(texts[a:b])
             order = np.argsort(owners, kind="stable")
             grams, cuts = grams[order], np.searchsorted(owners[order], np.arange(b - a + 1))
