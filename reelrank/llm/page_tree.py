@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -17,10 +18,10 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "names", "parent", "depth", "children", "letters", "linked", "marks", "main")
+    __slots__ = ("tag", "names", "parent", "depth", "place", "children", "letters", "linked", "marks", "main")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: int, depth: int):
-        self.tag, self.parent, self.depth = tag, parent, depth
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: int, depth: int, place: int):
+        self.tag, self.parent, self.depth, self.place = tag, parent, depth, place
         named = " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))
         self.names = [word.lower() for word in WORD.findall(named)]
         self.children: list[int] = []
@@ -37,9 +38,11 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("page", {}, -1, 0)]
+        self.elements = [Element("page", {}, -1, 0, 0)]
         self.pieces: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]
+        #: For each tag, the places in `open` where it stands, so that no search walks through all open elements.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.silent = self.links = 0
         self.feed(html)
         self.close()
@@ -47,44 +50,49 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.pieces.append((-1, []))
-            if any(name == "p" for name, _ in self.open):
+            if self.places["p"]:
                 self.handle_endtag("p")
         if tag in ENDS:
             names, limits = ENDS[tag]
-            for name, _ in reversed(self.open):
-                if name in limits:
-                    break
-                if name in names.split():
-                    self.handle_endtag(name)
-                    break
+            last, name = max((self._last(name), name) for name in names.split())
+            if last > max(map(self._last, limits)):
+                self.handle_endtag(name)
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
             return
         at = self.open[-1][1]
         if tag not in INLINE:
-            self.elements.append(Element(tag, dict(attrs), at, self.elements[at].depth + 1))
+            self.elements.append(Element(tag, dict(attrs), at, self.elements[at].depth + 1, len(self.elements[at].children)))
             self.elements[at].children.append(len(self.elements) - 1)
             at = len(self.elements) - 1
+        self._push(tag, at)
+        self.links += tag == "a"
+
+    def _last(self, tag: str) -> int:
+        """Where the innermost open element of this tag stands, or -1."""
+        return self.places[tag][-1] if self.places[tag] else -1
+
+    def _push(self, tag: str, at: int) -> None:
+        self.places[tag].append(len(self.open))
         self.open.append((tag, at))
         self.silent += tag in SILENT
-        self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        if all(name != tag for name, _ in self.open[1:]):
+        if not self.places[tag]:
             return
         if tag not in INLINE:
             self.pieces.append((-1, []))
         while True:
-            name, _ = self.open.pop()
+            name, at = self.open.pop()
+            self.places[name].pop()
             self.silent -= name in SILENT
             self.links -= name == "a"
             if name == tag:
                 return
             if tag in INLINE and name not in INLINE:
                 # An inline end tag beyond its block: the blocks stay open.
-                self.open.append((name, _))
-                self.silent += name in SILENT
+                self._push(name, at)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -119,7 +127,7 @@ class PageTree(HTMLParser):
             own = scores.get("<" + e.tag, 0.0)
             rows[i] = (
                 own, min(named), max(named), min(above[3], own, *named), e.depth, np.log1p(letters), linked / (letters + 1), marks / (letters + 1),
-                letters / inside, len(e.children), around.index(i) / len(around) if len(around) < 200 else 0.5, len(around),
+                letters / inside, len(e.children), e.place / len(around), len(around),
                 letters / (sums[e.parent][0] + 1) if i else 1, letters / (sums[0][0] + 1), above[0] if i else 0,
             )
         return rows
