@@ -1,8 +1,10 @@
 """Scores of documents by masked pseudo-likelihood under a small network.
 
-Each word is predicted from the two words on either side of it.  The network is
-trained in numpy on all partitions of the corpus at once: every task improves a
-copy of the weights on its own documents, and Spark averages the copies.
+Frequent words are tokens; all others are spelled in pieces of a few letters, so
+each has a probability of its own.  Every token is predicted from the two tokens
+on either side of it.  The network is trained in numpy on all partitions of the
+corpus at once: every task improves a copy of the weights on its own documents,
+and Spark averages the copies.
 """
 
 from __future__ import annotations
@@ -16,17 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.tables import whole_text
-from reelrank.llm.text_arrays import Words, chunks
+from reelrank.llm.text_arrays import Words, chunks, mix
 from reelrank.session import ship_package
 
-#: Tokens come in GROUPS groups of GROUPS; frequent words have one each, the others share the rest by hash.
-GROUPS = 32
-TOKENS, FREQUENT = GROUPS * GROUPS, 768
+#: Tokens come in GROUPS groups of GROUPS: FREQUENT of them are words, the others pieces of words, by hash.
+GROUPS = 64
+TOKENS, FREQUENT = GROUPS * GROUPS, 3072
+#: Letters in a piece.
+PIECE = 4
 WIDTH, HIDDEN = 16, 32
 AROUND = np.array([-2, -1, 1, 2])
-#: Each pass trains on every 16th word of every document, another one each time.
-PASSES, STRIDE = 2, 16
-BATCH, RATE = 1024, 0.1
+#: Every token is learnt once: each pass trains on every second one, the next pass on those between.
+PASSES = 2
+BATCH, RATE = 4096, 0.1
+#: Tasks that add up the copies of the weights before the driver averages their sums.
+ADDERS = 16
 SHAPES = {
     "embedding": (TOKENS + 1, WIDTH), "hidden": (len(AROUND) * WIDTH, HIDDEN), "hidden_bias": (HIDDEN,),
     "group": (HIDDEN, GROUPS), "group_bias": (GROUPS,), "token": (GROUPS, HIDDEN, GROUPS), "token_bias": (GROUPS, GROUPS),
@@ -48,72 +54,93 @@ def shaped(values: np.ndarray) -> Network:
     return {k: part.reshape(s) for (k, s), part in zip(SHAPES.items(), parts, strict=True)}
 
 
-def tokens(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Token of each word hash; `frequent` holds those with a token of their own, in order."""
-    shared = FREQUENT + (words % np.uint64(TOKENS - FREQUENT)).astype(np.int64)
-    if not len(frequent):
-        return shared
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, shared)
+def tokens(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of texts and where each text starts; `frequent` holds the hashes of words with their own, in order."""
+    at = np.minimum(np.searchsorted(frequent, words.values), max(len(frequent) - 1, 0))
+    known = frequent[at] == words.values if len(frequent) else np.zeros(len(at), bool)
+    counts = np.where(known, 1, -((words.starts - words.ends) // PIECE))
+    firsts = np.concatenate([[0], np.cumsum(counts)])
+    owners = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(firsts[-1]) - firsts[owners]
+    found = at[owners]
+    spelled = np.flatnonzero(~known[owners])
+    starts = words.starts[owners[spelled]] + PIECE * nth[spelled]
+    pieces = words.hashes(starts, np.minimum(starts + PIECE, words.ends[owners[spelled]]))
+    # A piece that goes on with a word is another token than one that starts it.
+    pieces = mix(pieces + (nth[spelled] > 0).astype(np.uint64))
+    found[spelled] = FREQUENT + (pieces % np.uint64(TOKENS - FREQUENT)).astype(np.int64)
+    return found, firsts[words.offsets]
 
 
 def windows(texts: list[str], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of the texts, the tokens around each (TOKENS beyond a text's ends), and word offsets."""
-    words = Words(texts)
-    own = tokens(words.values, frequent)
-    at = np.arange(len(own)) + 2 * np.repeat(np.arange(len(texts)), np.diff(words.offsets)) + 2
+    """All tokens of the texts, the tokens around each (TOKENS beyond a text's ends), and where each text starts."""
+    own, offsets = tokens(Words(texts), frequent)
+    at = np.arange(len(own)) + 2 * np.repeat(np.arange(len(texts)), np.diff(offsets)) + 2
     padded = np.full(len(own) + 2 * len(texts) + 2, TOKENS)
     padded[at] = own
-    return own, padded[at[:, None] + AROUND], words.offsets
+    return own, padded[at[:, None] + AROUND], offsets
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return chances / (chances @ np.ones((chances.shape[1], 1), np.float32))
 
 
-def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(groups, kind="stable")
-    cuts = np.searchsorted(groups[order], np.arange(GROUPS + 1))
-    return ((g, order[cuts[g] : cuts[g + 1]]) for g in range(GROUPS) if cuts[g] < cuts[g + 1])
+def _by_group(own: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings tokens of one group together, and where each group then lies."""
+    order = np.argsort((own % GROUPS).astype(np.uint8), kind="stable")
+    cuts = np.searchsorted(own[order] % GROUPS, np.arange(GROUPS + 1))
+    return order, [(g, slice(cuts[g], cuts[g + 1])) for g in range(GROUPS) if cuts[g] < cuts[g + 1]]
+
+
+def _hidden(network: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inputs = network["embedding"].take(around.ravel(), axis=0).reshape(len(around), -1)
+    return inputs, np.tanh(inputs @ network["hidden"] + network["hidden_bias"])
 
 
 def log_probabilities(network: Network, own: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Log-probability of each token given those around it: of its group, then of the token in the group."""
     result = np.zeros(len(own), np.float32)
-    for a in range(0, len(own), 1 << 15):
-        mine, near = own[a : a + (1 << 15)], around[a : a + (1 << 15)]
-        hidden = np.tanh(network["embedding"][near].reshape(len(mine), -1) @ network["hidden"] + network["hidden_bias"])
-        total = _log_softmax(hidden @ network["group"] + network["group_bias"])[np.arange(len(mine)), mine % GROUPS]
-        for g, rows in _by_group(mine % GROUPS):
-            within = _log_softmax(hidden[rows] @ network["token"][g] + network["token_bias"][g])
-            total[rows] += within[np.arange(len(rows)), mine[rows] // GROUPS]
-        result[a : a + (1 << 15)] = total
+    for a in range(0, len(own), 2 * BATCH):
+        order, groups = _by_group(own[a : a + 2 * BATCH])
+        mine = own[a + order]
+        _, hidden = _hidden(network, around[a + order])
+        chances = _softmax(hidden @ network["group"] + network["group_bias"])[np.arange(len(mine)), mine % GROUPS]
+        for g, rows in groups:
+            within = _softmax(hidden[rows] @ network["token"][g] + network["token_bias"][g])
+            chances[rows] *= within[np.arange(len(within)), mine[rows] // GROUPS]
+        result[a + order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
     return result
 
 
-def improve(network: Network, squares: Network, own: np.ndarray, around: np.ndarray) -> None:
-    """One step of gradient descent (Adagrad) on a batch."""
-    size = len(own)
-    inputs = network["embedding"][around].reshape(size, -1)
-    hidden = np.tanh(inputs @ network["hidden"] + network["hidden_bias"])
+def gradients(network: Network, own: np.ndarray, around: np.ndarray) -> Network:
+    """Slopes of the mean negative log-probability of the tokens."""
+    order, groups = _by_group(own)
+    own, around = own[order], around[order]
+    inputs, hidden = _hidden(network, around)
     slopes = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
-    wrong = np.exp(_log_softmax(hidden @ network["group"] + network["group_bias"]))
-    wrong[np.arange(size), own % GROUPS] -= 1
+    wrong = _softmax(hidden @ network["group"] + network["group_bias"])
+    wrong[np.arange(len(own)), own % GROUPS] -= 1
     slopes["group"], slopes["group_bias"] = hidden.T @ wrong, wrong.sum(axis=0)
     back = wrong @ network["group"].T
-    for g, rows in _by_group(own % GROUPS):
-        wrong = np.exp(_log_softmax(hidden[rows] @ network["token"][g] + network["token_bias"][g]))
-        wrong[np.arange(len(rows)), own[rows] // GROUPS] -= 1
+    for g, rows in groups:
+        wrong = _softmax(hidden[rows] @ network["token"][g] + network["token_bias"][g])
+        wrong[np.arange(len(wrong)), own[rows] // GROUPS] -= 1
         slopes["token"][g], slopes["token_bias"][g] = hidden[rows].T @ wrong, wrong.sum(axis=0)
         back[rows] += wrong @ network["token"][g].T
     back *= 1 - hidden**2
     slopes["hidden"], slopes["hidden_bias"] = inputs.T @ back, back.sum(axis=0)
-    np.add.at(slopes["embedding"], around.ravel(), (back @ network["hidden"].T).reshape(-1, WIDTH))
-    for k, slope in slopes.items():
-        slope /= size
+    cells = around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    weights = (back @ network["hidden"].T).ravel()
+    slopes["embedding"] = np.bincount(cells.ravel(), weights, (TOKENS + 1) * WIDTH).reshape(-1, WIDTH).astype(np.float32)
+    return {k: slope / np.float32(len(own)) for k, slope in slopes.items()}
+
+
+def improve(network: Network, squares: Network, own: np.ndarray, around: np.ndarray) -> None:
+    """One step of gradient descent (Adagrad) on a batch."""
+    for k, slope in gradients(network, own, around).items():
         squares[k] += slope**2
-        network[k] -= RATE * slope / (np.sqrt(squares[k]) + 1e-6)
+        network[k] -= np.float32(RATE) * slope / (np.sqrt(squares[k]) + np.float32(1e-6))
 
 
 def frequent_words(docs: DataFrame) -> np.ndarray:
@@ -132,28 +159,38 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
 
 def _train(batches: Iterator[pd.DataFrame], start: np.ndarray, frequent: np.ndarray, nth: int) -> Iterator[pd.DataFrame]:
-    """This task's copy of the weights, times the number of words it learnt from."""
+    """This task's copy of the weights, times the number of tokens it learnt from."""
     network, squares, learnt = shaped(start), {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}, 0
     for batch in batches:
         texts = batch["text"].tolist()
         for a, b in chunks(texts):
             own, around, _ = windows(texts[a:b], frequent)
-            chosen = np.random.default_rng(nth).permutation(np.arange(nth * STRIDE // PASSES, len(own), STRIDE))
+            chosen = np.random.default_rng(nth).permutation(np.arange(nth, len(own), PASSES))
             for k in range(0, len(chosen), BATCH):
                 improve(network, squares, own[chosen[k : k + BATCH]], around[chosen[k : k + BATCH]])
             learnt += len(chosen)
     if learnt:
-        yield pd.DataFrame({"place": np.arange(len(start)), "total": flat(network).astype(float) * learnt, "learnt": learnt})
+        yield pd.DataFrame({"total": [flat(network).astype(float) * learnt], "learnt": [learnt]})
+
+
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of all weights and counts that reach this task, in one row."""
+    total, learnt = 0.0, 0
+    for batch in batches:
+        for weights, n in zip(batch["total"], batch["learnt"], strict=True):
+            total, learnt = total + weights, learnt + n
+    if learnt:
+        yield pd.DataFrame({"total": [total], "learnt": [learnt]})
 
 
 def train_network(docs: DataFrame, frequent: np.ndarray) -> Network:
     """Average the copies that all tasks trained, and start the next pass from there."""
-    weights = flat(new_network())
+    weights, columns = flat(new_network()), "total array<double>, learnt long"
     for nth in range(PASSES):
-        copies = docs.select(whole_text()).mapInPandas(partial(_train, start=weights, frequent=frequent, nth=nth), "place int, total double, learnt long")
-        mean = copies.groupBy("place").agg((F.sum("total") / F.sum("learnt")).alias("mean")).toPandas()
-        weights = weights.copy()
-        weights[mean["place"].to_numpy(np.int64)] = mean["mean"].to_numpy(np.float64)
+        copies = docs.select(whole_text()).mapInPandas(partial(_train, start=weights, frequent=frequent, nth=nth), columns)
+        sums = copies.repartition(ADDERS).mapInPandas(_add_up, columns).toPandas()
+        if len(sums):
+            weights = np.sum(sums["total"].tolist(), axis=0) / sums["learnt"].sum()
     return shaped(weights)
 
 
@@ -162,7 +199,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: doc_id, n_tokens, log_likelihood (the sum of
     the tokens' log-probabilities) and mean_log_likelihood, by which texts of
-    different length compare.  A text without words, or null, has 0 tokens, sum 0
+    different length compare.  Tokens are frequent words and pieces of the others.  A text without words, or null, has 0 tokens, sum 0
     and no mean.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)

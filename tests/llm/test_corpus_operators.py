@@ -6,6 +6,7 @@ All texts, labels and credentials here are made up for the tests.
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from reelrank.llm import bag_minhash, decontamination, language_id, main_text, m
 from reelrank.llm import packing, packing_plan, phrase_fingerprints, secret_scan, text_arrays, token_counts, toxicity
 from reelrank.llm.components import connected
 from reelrank.llm.page_layouts import Layouts
+from reelrank.llm.page_tree import PageTree
 
 ODD = ["", " \n", "it's we'LL 'S \t\n x", "½² 12 …é́ß中文🙂", "a" * 3000, "<|endoftext|>tail", "ΟΔΟΣ İ K"]
 
@@ -104,14 +106,35 @@ def test_components_of_a_long_chain(spark):
     assert roots == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_masks_find_every_passage_with_two_words_replaced():
-    places = range(decontamination.WINDOW)
-    for a in places:
-        for b in places:
-            assert any(
-                all(mask[k] == "0" or start + k not in (a, b) for k in range(len(mask)))
-                for mask in decontamination.MASKS for start in range(decontamination.WINDOW - len(mask) + 1)
-            )
+@pytest.mark.parametrize("size", range(1, decontamination.WINDOW + 1))
+def test_masks_find_every_passage_with_words_replaced(size):
+    masks = decontamination.masks_for(size)
+    for changed in combinations(range(size), size - decontamination.needed(size)):
+        assert any(
+            all(mask[k] == "0" or start + k not in changed for k in range(len(mask)))
+            for mask in masks for start in range(size - len(mask) + 1)
+        )
+
+
+def test_short_benchmark_items_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, size) for size in range(1, 14)]
+    texts, wanted = [], set()
+    for number, item in enumerate(items):
+        for replaced in range(4):
+            passage = list(item)
+            for place in rng.sample(range(len(item)), min(replaced, len(item))):
+                passage[place] = "0"
+            if len(item) - min(replaced, len(item)) >= decontamination.needed(len(item)):
+                wanted.add((len(texts), number))
+            texts.append(" ".join(["1"] * 15 + passage + ["2"] * 15))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] + [(99, "")], "item_id long, text string")
+    for number, item in enumerate(items):
+        if len(item) < decontamination.SHORT:
+            # Short items may also occur in longer ones.
+            wanted |= {(doc, number) for doc, text in enumerate(texts) if f" {' '.join(item)} " in text}
+    found = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted
 
 
 def test_benchmark_passages_are_found_despite_replaced_words(spark):
@@ -126,6 +149,13 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()) == [2, 3, 4]
 
 
+@pytest.mark.parametrize("html", ["<div>" * 30000, "<b>" * 30000 + "<div>" * 30000, "<ul>" + "<b>" * 30000 + "<li>x</li>" * 30000])
+def test_deep_pages_are_read_once(html):
+    page = PageTree(html + "end")
+    assert page.blocks()[-1][1] == "end"
+    assert len(page.features({})) == len(page.elements) > 30000
+
+
 def test_main_text_of_layouts_not_trained_on():
     model, source = main_text.train_model(300), Layouts(77)
     pages = [source.page() for _ in range(60)]
@@ -190,6 +220,55 @@ def test_language_model_prefers_learnt_order():
     assert scores[0] > scores[1] + 1
 
 
+def test_language_model_equals_a_plain_one():
+    rng = np.random.default_rng(5)
+    network = {k: rng.normal(0, 0.3, size) for k, size in masked_lm.SHAPES.items()}
+    own, around = rng.integers(0, masked_lm.TOKENS, 9), rng.integers(0, masked_lm.TOKENS + 1, (9, 4))
+
+    def plain(token, near):
+        inputs = np.concatenate([network["embedding"][k] for k in near])
+        hidden = np.tanh(inputs @ network["hidden"] + network["hidden_bias"])
+        group, place = token % masked_lm.GROUPS, token // masked_lm.GROUPS
+        first = np.exp(hidden @ network["group"] + network["group_bias"])
+        second = np.exp(hidden @ network["token"][group] + network["token_bias"][group])
+        return np.log(first[group] / first.sum() * second[place] / second.sum())
+
+    def loss():
+        return -np.mean([plain(token, near) for token, near in zip(own, around, strict=True)])
+
+    found = masked_lm.log_probabilities(network, own, around)
+    assert np.allclose(found, [plain(token, near) for token, near in zip(own, around, strict=True)], atol=1e-4)
+    slopes = masked_lm.gradients(network, own, around)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        before, step = network[name][at], 1e-4
+        network[name][at] = before + step
+        above = loss()
+        network[name][at] = before - step
+        assert slope[at] == pytest.approx((above - loss()) / (2 * step), rel=1e-2)
+        network[name][at] = before
+
+
+def test_every_word_is_spelled_by_its_own_tokens():
+    words = text_arrays.Words(["the unusual the", "", "unusually usual"])
+    found, offsets = masked_lm.tokens(words, text_arrays.Words(["the"]).values)
+    assert offsets.tolist() == [0, 4, 4, 9]
+    assert found[0] == found[3] == 0 and (found[[1, 2, 4, 5, 6, 7, 8]] >= masked_lm.FREQUENT).all()
+    assert found[1] == found[4] and found[2] != found[5]
+
+
+def test_scores_of_documents(spark):
+    rng = random.Random(4)
+    texts = [" ".join(sentence(rng, 40)) for _ in range(20)] + ["", "!?"]
+    rows = masked_lm.score_documents(documents(spark, texts)).collect()
+    assert len(rows) == len(texts) + 2
+    for row in rows:
+        empty = row.doc_id >= 20
+        assert (row.n_tokens == 0) == empty == (row.mean_log_likelihood is None)
+        assert row.log_likelihood == 0 if empty else row.log_likelihood < 0
+    assert masked_lm.score_documents(documents(spark, texts).limit(0)).collect() == []
+
+
 def test_plans_hold_every_document_once():
     rng = random.Random(8)
     for capacity, lengths in ((4096, [rng.randrange(1, 4097) for _ in range(900)]), (100, [34, 33, 33] * 50), (4096, [4096, 1])):
