@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import als
+from reelrank.operators import genres
 from reelrank.operators import evaluation as ev
 from reelrank.operators import item_based
 from reelrank.operators import knn
@@ -19,13 +20,17 @@ from reelrank.operators import profile
 from reelrank.operators import reports
 from reelrank.operators.blocks import top_unseen_by_score, unseen_pairs
 from reelrank.operators.factor_model import FactorModel
+from reelrank.operators.film_merging import merged_films, with_merged_films
 from reelrank.operators.fold_in import fold_in_users
 from reelrank.operators.joins import attach_titles
 from reelrank.operators.list_quality import compare_lists, popular_unseen, relevant_films
 from reelrank.operators import matrix
+from reelrank.operators.promotion import retrain_and_promote
 from reelrank.operators.split import split_balance as balance_of
 from reelrank.operators.split import split_union_check as union_check_of
 from reelrank.operators.split import held_out_rows
+from reelrank.operators.taste_groups import films_liked_by_groups
+from reelrank.operators.taste_groups import taste_groups as groups_of
 from reelrank.plans.workload import Workload
 from reelrank.schema import FACTOR_TYPES, ITEM, RATING, SPLIT, TITLE, TS, USER
 from reelrank.session import job_folder, run_folder
@@ -33,6 +38,7 @@ from reelrank.sources.files import conform, write_table
 from reelrank.sources.movies import ingest_movies
 from reelrank.sources.ratings import ingest_ratings
 from reelrank.sources.ratings import invalid_ratings as invalid_rows_of
+from reelrank.streaming.current import current_ratings, start_current_ratings
 from reelrank.streaming.ingest import start_ratings_stream
 
 # ------------------------------------------------------------------ sources
@@ -72,6 +78,27 @@ def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ratings").select(USER, ITEM, RATING, TS)
 
 
+def current_ratings_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each user's current rating of every film while rating files arrive; return that table.
+
+    A later call for the same folder goes on where this one stopped.
+    """
+    w = Workload(spark, folder)
+    out = job_folder(spark, "current-ratings", w.tables.folder)
+    start_current_ratings(
+        spark, f"{w.tables.path('ratings')}*", f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoint"
+    ).awaitTermination()
+    return current_ratings(spark, f"{out}/ratings")
+
+
+def merge_duplicate_films_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save which film ids are the same film, and move all ratings to the id that is kept."""
+    t = Workload(spark, folder).tables
+    out = run_folder(spark, "merged-films")
+    write_table(merged_films(t.movies), out)
+    return with_merged_films(t.valid_ratings, t.movies, spark.read.parquet(out))
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -482,6 +509,33 @@ def top_n_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     }, relevant)
 
 
+# ------------------------------------------------------------------ genres
+
+
+def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-liked films of every genre and of all films, for visitors whom no model knows."""
+    w = Workload(spark, folder)
+    return genres.genre_charts(genres.opinions(w.enriched), w.tables.movies)
+
+
+def unrated_film_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each user's genre tastes, and list for everyone five films that nobody has rated yet."""
+    w = Workload(spark, folder)
+    out = run_folder(spark, "genre-tastes")
+    write_table(genres.genre_tastes(genres.opinions(w.enriched), w.tables.movies), out)
+    return genres.recommend_unrated(spark.read.parquet(out), w.tables.valid_ratings, w.tables.movies)
+
+
+def taste_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the saved model's users by taste, and save the films that each group likes best."""
+    w = Workload(spark, folder)
+    out = run_folder(spark, "taste-groups")
+    write_table(groups_of(w.tables.user_factors), f"{out}/users")
+    users = spark.read.parquet(f"{out}/users")
+    write_table(films_liked_by_groups(users, genres.opinions(w.enriched), w.tables.movies), f"{out}/films")
+    return users
+
+
 # --------------------------------------------------------------------- ALS
 
 
@@ -510,6 +564,12 @@ def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
     return als.recommend_als(als.fit_als(w.train_ratings), w.train_ratings, w.tables.movies)
 
 
+def retrain_and_promote_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain on older ratings, and replace the saved model if the new one predicts the newest year better."""
+    w = Workload(spark, folder)
+    return retrain_and_promote(w.enriched, w.saved_model, job_folder(spark, "saved-model", w.tables.folder))
+
+
 def implicit_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Five unseen films per user by how likely they watch them, learnt from what users rated, not how."""
     w = Workload(spark, folder, keep_split=True)

@@ -370,6 +370,60 @@ REQUEST_SERVING_JOB = _with(
 
 MODEL_SAVE_AND_LOAD = "SELECT id, features FROM user_factors"
 
+CURRENT_RATINGS = _with(_VALID) + """SELECT user_id, movie_id, rating, ts FROM valid
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1"""
+
+MERGED_RATINGS = _with(_VALID, """titles AS (
+  SELECT movie_id, trim(regexp_replace(lower(nfc_normalize(title)), '[\\s\\p{Z}]+', ' ', 'g')) AS key FROM movies
+),
+kept AS (
+  SELECT movie_id, CASE WHEN regexp_matches(key, '\\([0-9]{4}\\)$')
+                        THEN min(movie_id) OVER (PARTITION BY key) ELSE movie_id END AS kept_id FROM titles
+)""") + """SELECT v.user_id, m.movie_id, v.rating, v.ts, m.title, m.genres,
+  CASE WHEN k.kept_id <> k.movie_id THEN k.movie_id END AS merged_from
+  FROM valid v JOIN kept k ON k.movie_id = v.movie_id JOIN movies m ON m.movie_id = k.kept_id"""
+
+_OPINIONS = """opinions AS (
+  SELECT user_id, movie_id, avg(rating) AS opinion FROM enriched GROUP BY user_id, movie_id
+),
+film_genres AS (
+  SELECT DISTINCT movie_id, trim(name) AS genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS name FROM movies) WHERE trim(name) <> ''
+)"""
+
+GENRE_CHARTS = _with(_VALID, _ENRICHED, _OPINIONS, """films AS (
+  SELECT movie_id, count(*) AS n_users,
+         (sum(opinion) + 10 * (SELECT avg(opinion) FROM opinions)) / (count(*) + 10) AS score
+  FROM opinions GROUP BY movie_id
+),
+charted AS (
+  SELECT movie_id, genre FROM film_genres UNION ALL SELECT movie_id, NULL FROM movies
+)""") + """SELECT genre, CAST(place AS INTEGER) AS rank, movie_id, title, n_users, score FROM (
+  SELECT c.genre, f.*, m.title,
+         row_number() OVER (PARTITION BY c.genre ORDER BY round(f.score, 9) DESC, f.movie_id) AS place
+  FROM films f JOIN charted c ON c.movie_id = f.movie_id JOIN movies m ON m.movie_id = f.movie_id)
+  WHERE place <= 5"""
+
+UNRATED_FILM_RECOMMENDATIONS = _with(_VALID, _ENRICHED, _OPINIONS, """means AS (
+  SELECT user_id, avg(opinion) AS mean FROM opinions GROUP BY user_id
+),
+tastes AS (
+  SELECT o.user_id, g.genre, sum(o.opinion - u.mean) / (count(*) + 5) AS taste
+  FROM opinions o JOIN means u ON u.user_id = o.user_id JOIN film_genres g ON g.movie_id = o.movie_id
+  GROUP BY o.user_id, g.genre
+),
+candidates AS (
+  SELECT movie_id, genre, count(*) OVER (PARTITION BY movie_id) AS n_genres
+  FROM film_genres WHERE movie_id NOT IN (SELECT movie_id FROM valid)
+),
+scores AS (
+  SELECT u.user_id, c.movie_id, any_value(u.mean) + sum(coalesce(t.taste, 0) / c.n_genres) AS score
+  FROM means u CROSS JOIN candidates c LEFT JOIN tastes t ON t.user_id = u.user_id AND t.genre = c.genre
+  GROUP BY u.user_id, c.movie_id
+)""") + """SELECT r.user_id, CAST(r.place AS INTEGER) AS rank, r.movie_id, m.title, r.score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS place
+  FROM scores) r JOIN movies m ON m.movie_id = r.movie_id WHERE r.place <= 5"""
+
 BY_QUERY: dict[str, str] = {
     "ratings_ingest": RATINGS_INGEST,
     "ratings_stream_ingest": RATINGS_INGEST,
@@ -424,4 +478,8 @@ BY_QUERY: dict[str, str] = {
     "recommend_users_for_item": RECOMMEND_USERS_FOR_ITEM,
     "request_serving_job": REQUEST_SERVING_JOB,
     "model_save_and_load": MODEL_SAVE_AND_LOAD,
+    "current_ratings_stream_job": CURRENT_RATINGS,
+    "merge_duplicate_films_job": MERGED_RATINGS,
+    "genre_charts": GENRE_CHARTS,
+    "unrated_film_recommendation_job": UNRATED_FILM_RECOMMENDATIONS,
 }

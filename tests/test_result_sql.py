@@ -14,7 +14,8 @@ DIRTY = [
     "balanced_split", "split_union_check", "sparsity", "describe_ratings", "user_report_page",
     "predictions_by_error", "user_neighbors", "predict_knn_shifted", "recommend_saved_model",
     "request_serving_job", "ratings_by_month", "item_neighbors", "item_based_recommendation_job",
-    "recommend_users_for_item", "error_report", "user_error_report",
+    "recommend_users_for_item", "error_report", "user_error_report", "current_ratings_stream_job", "merge_duplicate_films_job", "genre_charts",
+    "unrated_film_recommendation_job",
 ]
 
 
