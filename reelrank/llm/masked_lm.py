@@ -30,7 +30,7 @@ WIDTH, HIDDEN = 16, 32
 AROUND = np.array([-2, -1, 1, 2])
 #: Every token is learnt once: each pass trains on every second one, the next pass on those between.
 PASSES = 2
-BATCH, RATE = 4096, 0.1
+BATCH, RATE = 8192, 0.1
 #: Tasks that add up the copies of the weights before the driver averages their sums.
 ADDERS = 16
 SHAPES = {
@@ -101,8 +101,8 @@ def _hidden(network: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def log_probabilities(network: Network, own: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Log-probability of each token given those around it: of its group, then of the token in the group."""
     result = np.zeros(len(own), np.float32)
-    for a in range(0, len(own), 2 * BATCH):
-        order, groups = _by_group(own[a : a + 2 * BATCH])
+    for a in range(0, len(own), BATCH):
+        order, groups = _by_group(own[a : a + BATCH])
         mine = own[a + order]
         _, hidden = _hidden(network, around[a + order])
         chances = _softmax(hidden @ network["group"] + network["group_bias"])[np.arange(len(mine)), mine % GROUPS]
