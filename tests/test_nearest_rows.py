@@ -38,10 +38,33 @@ def test_nearest_rows_are_exact_with_ties_and_copies(dense_columns):
 
 def test_a_row_is_sent_once_per_block_and_not_rating_by_rating(spark):
     cells = spark.range(400).select((F.col("id") % 40).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
-    sent = compare_blocks(pack_rows(cells, "user_id", "movie_id", "rating"), 5, 3).agg(F.count("*").alias("n")).collect()
+    pairs = compare_blocks(pack_rows(cells, "user_id", "movie_id", "rating"), 5, 3)
+    sent = pairs.select((F.size("rows") + F.size("others")).alias("n")).collect()
     assert len(sent) == 15 and sum(r.n for r in sent) == 40 * (5 + 3)
 
 
+def test_comparing_blocks_writes_each_row_once_per_side(spark):
+    cells = spark.range(400).select((F.col("id") % 40).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
+    plan = compare_blocks(pack_rows(cells, "user_id", "movie_id", "rating"), 5, 3)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("CartesianProduct")
+    assert "Exchange" not in above and "Generate" not in below
+
+
+def test_nearest_rows_add_to_those_found_before():
+    rng = np.random.default_rng(6)
+    table = np.where(rng.random((400, 60)) < 0.2, rng.integers(1, 11, (400, 60)) / 2, 0)
+    table[200:260] = table[:60]  # equal cosines on both sides of the cut
+    table[:, 0] = 1
+    left, right = rows_of(table), table.copy()
+    right[200:] = 0
+    rest = table.copy()
+    rest[:200] = 0
+    whole = nearest_rows(left, left, 7)
+    for one, other in ((right, rest), (rest, right)):
+        found = nearest_rows(left, rows_of(other), 7, found=nearest_rows(left, rows_of(one), 7))
+        assert (found[0] == whole[0]).all() and (found[1] == whole[1]).all() and np.allclose(found[2], whole[2])
+
+
 def test_chosen_entries_include_those_without_products(spark):
     left = spark.createDataFrame([(1, 7, 0.5), (1, 8, 0.25), (2, 9, 1.0)], "row long, mid long, value double")
     right = spark.createDataFrame([(7, 10, 4.0), (8, 10, 2.0), (8, 11, 3.0)], "mid long, column long, value double")
