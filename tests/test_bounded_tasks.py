@@ -20,6 +20,18 @@ def test_shuffles_get_more_parts_with_more_data(spark, scratch, monkeypatch):
         spark.conf.unset(session.INITIAL_PARTS) if before is None else spark.conf.set(session.INITIAL_PARTS, before)
 
 
+def test_tasks_read_small_parts_of_files_unless_a_size_was_set(spark, scratch):
+    spark.range(10).write.parquet(scratch, mode="overwrite")
+    before = spark.conf.get(session.READ_SIZE)
+    try:
+        for given, used in (("128MB", "16m"), ("40m", "40m")):
+            spark.conf.set(session.READ_SIZE, given)
+            session.size_shuffles(spark, scratch)
+            assert spark.conf.get(session.READ_SIZE) == used
+    finally:
+        spark.conf.set(session.READ_SIZE, before)
+
+
 def test_lists_are_made_for_a_few_users_at_a_time(monkeypatch):
     rng = np.random.default_rng(4)
     users, films = rng.random((50, 6)), rng.random((300, 6))
