@@ -1,9 +1,12 @@
 """What a task holds stays bounded when tables grow."""
 
+import re
+
 import numpy as np
 
 from reelrank import session
 from reelrank.operators import bounded_ranking
+from reelrank.operators.split import balanced_split
 from reelrank.plans import queries
 
 
@@ -32,6 +35,12 @@ def test_tasks_read_small_parts_of_files_unless_a_size_was_set(spark, scratch):
         spark.conf.set(session.READ_SIZE, before)
 
 
+def test_the_split_makes_its_hashes_after_the_shuffle(spark):
+    ratings = spark.createDataFrame([(1, 2, 3.0, None)], "user_id long, movie_id long, rating double, ts timestamp")
+    plan = balanced_split(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan.rpartition("md5(")[2])
+
+
 def test_lists_are_made_for_a_few_users_at_a_time(monkeypatch):
     rng = np.random.default_rng(4)
     users, films = rng.random((50, 6)), rng.random((300, 6))
