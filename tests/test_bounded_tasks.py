@@ -41,6 +41,22 @@ def test_the_split_makes_its_hashes_after_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan.rpartition("md5(")[2])
 
 
+def test_the_split_shuffles_the_ratings_once(spark, scratch):
+    spark.range(1000).selectExpr("id % 7 AS user_id", "id % 50 AS movie_id", "3.0D AS rating", "timestamp_seconds(id) AS ts").write.parquet(scratch, mode="overwrite")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then names reused shuffles before it runs
+        ratings = spark.read.parquet(scratch)
+        known = ratings.join(spark.range(40).withColumnRenamed("id", "movie_id"), "movie_id", "left_semi")
+        plan = balanced_split(known.select(ratings.columns))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*ts#", plan)) == 1
+
+
 def test_lists_are_made_for_a_few_users_at_a_time(monkeypatch):
     rng = np.random.default_rng(4)
     users, films = rng.random((50, 6)), rng.random((300, 6))
