@@ -178,7 +178,7 @@ def top_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.cold_start_report(Workload(spark, folder).split_ratings)
+    return profile.cold_start_report(Workload(spark, folder, keep_split=True).split_ratings)
 
 
 def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:

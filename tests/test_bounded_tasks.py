@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 
 from reelrank import session
 from reelrank.operators import bounded_ranking
@@ -57,6 +58,23 @@ def test_the_split_shuffles_the_ratings_once(spark, scratch):
     assert len(re.findall(r"FileScan parquet \[[^\]]*ts#", plan)) == 1
 
 
+def test_the_split_does_not_sort_all_ratings_of_a_user(spark, scratch):
+    rows = spark.range(100_000).selectExpr("id % 7 AS user_id", "id * 37 % 9001 AS movie_id", "id % 5 + 0.5D AS rating", "timestamp_seconds(id) AS ts")
+    rows.write.parquet(scratch, mode="overwrite")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the ratings, more than the cuts of 7 users
+        plan = balanced_split(spark.read.parquet(scratch))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_the_kept_split_is_written_without_sorting_it(spark, data_dir):
+    kept = queries.Workload(spark, f"{data_dir}/sf0.001", keep_split=True).split_ratings
+    assert kept.count() and not any("/split=" in file for file in kept.inputFiles())
+
+
 def test_lists_are_made_for_a_few_users_at_a_time(monkeypatch):
     rng = np.random.default_rng(4)
     users, films = rng.random((50, 6)), rng.random((300, 6))
@@ -79,3 +97,11 @@ def test_the_export_computes_the_split_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(queries, "Workload", lambda *args, made=queries.Workload, **named: kept.append(made(*args, **named)) or kept[-1])
     queries.export_split_and_predictions(spark, f"{data_dir}/sf0.001")
     assert len(kept) == 1 and "Window" not in kept[0].split._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("job", [queries.cold_start_report])
+def test_reports_on_both_halves_compute_the_split_once(spark, data_dir, monkeypatch, job):
+    kept = []
+    monkeypatch.setattr(queries, "Workload", lambda *args, made=queries.Workload, **named: kept.append(made(*args, **named)) or kept[-1])
+    job(spark, f"{data_dir}/sf0.001")
+    assert len(kept) == 1 and "Window" not in kept[0].split_ratings._jdf.queryExecution().toString()
