@@ -182,7 +182,7 @@ def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.mean_baseline_rmse(Workload(spark, folder).split_ratings)
+    return profile.mean_baseline_rmse(Workload(spark, folder, keep_split=True).split_ratings)
 
 
 # ------------------------------------------------------------------ matrix

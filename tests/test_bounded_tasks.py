@@ -99,7 +99,7 @@ def test_the_export_computes_the_split_once(spark, data_dir, monkeypatch):
     assert len(kept) == 1 and "Window" not in kept[0].split._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("job", [queries.cold_start_report])
+@pytest.mark.parametrize("job", [queries.mean_baseline_rmse, queries.cold_start_report])
 def test_reports_on_both_halves_compute_the_split_once(spark, data_dir, monkeypatch, job):
     kept = []
     monkeypatch.setattr(queries, "Workload", lambda *args, made=queries.Workload, **named: kept.append(made(*args, **named)) or kept[-1])
